@@ -338,10 +338,11 @@ def ingest_access_log(spark: SparkSession, source: str, output: str) -> dict[str
         .parquet(f"{output}/hits")
     )
     quarantine(raw).write.mode("overwrite").parquet(f"{output}/quarantine")
-    written = spark.read.parquet(f"{output}/hits")
-    n_hits = written.count()
+    # Counts come from the written tables and the input row count, which
+    # Parquet answers from file footers, so the raw lines are not re-parsed.
+    n_hits = spark.read.parquet(f"{output}/hits").count()
     n_bad = spark.read.parquet(f"{output}/quarantine").count()
-    n_well_formed = raw.where(matches_combined_format(F.col("line"))).count()
+    n_well_formed = raw.count() - n_bad
     return {"hits": n_hits, "malformed": n_bad, "redeliveries": n_well_formed - n_hits}
 
 
