@@ -77,9 +77,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Raw-text tables whose rows go through CPU-heavy parsing right after the scan.
+PARSED_TABLES = {"access_log", "text_lines", "weather_obs"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch-read one table with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Batch-read one table with its explicit schema.
+
+    Raw-text tables are spread over at least the cluster's default
+    parallelism, because a few large unsplittable files (one row group each)
+    would otherwise leave most cores idle during parsing. With many input
+    files this is a no-op.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in PARSED_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def stream_table(

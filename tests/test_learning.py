@@ -116,3 +116,25 @@ def test_logistic_regression_quality(spark, sf001):
     assert set(rows) == {int(s) for s in ids}
     for r in rows.values():
         assert 0.0 <= r.probability <= 1.0 and r.prediction == (1 if r.probability >= 0.5 else 0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_knn_matches_brute_force(spark, folder):
+    ids, x, labels = _valid_matrix(folder)
+    lab = [i for i, l in enumerate(labels) if l in (0, 1)]
+    que = [i for i, l in enumerate(labels) if l is None]
+    got = {r.sample_id: (r.votes, r.prediction) for r in learning.knn_classify(spark, os.path.join(data_root(), folder)).collect()}
+    assert set(got) == {int(ids[i]) for i in que}
+    for i in que:
+        d = ((x[lab] - x[i]) ** 2).sum(axis=1)
+        order = sorted(range(len(lab)), key=lambda j: (d[j], ids[lab[j]]))[:5]
+        votes = sum(labels[lab[j]] for j in order)
+        assert got[int(ids[i])] == (votes, 1 if votes > 2.5 else 0)
+
+
+def test_knn_with_few_labelled_points(spark):
+    # Made-up points: two labelled, so every query sees both.
+    lab = spark.createDataFrame([(1, [0.0] * 12, 1), (2, [1.0] * 12, 1)], "sample_id long, features array<double>, label int")
+    q = spark.createDataFrame([(3, [0.5] * 12)], "sample_id long, features array<double>")
+    rows = learning.knn_vote(lab, q, k=5).collect()
+    assert [(r.sample_id, r.votes, r.prediction) for r in rows] == [(3, 2, 0)]
