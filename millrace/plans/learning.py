@@ -10,7 +10,7 @@ MLlib transformers.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.vectors import FEATURE_DIMENSIONS, invalid_reason, valid_features
@@ -213,74 +213,15 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exact k nearest neighbours
 
-def _sq_dist(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+def knn_vote(labelled: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+    """Majority label of the k nearest labelled samples (exact search, see
+    ``millrace.operators.neighbours``). Columns: sample_id, votes, prediction."""
+    from millrace.operators.neighbours import nearest
 
-
-def knn_vote(labelled: DataFrame, queries: DataFrame, k: int = 5, max_pivots: int = 256) -> DataFrame:
-    """Exact k-nearest-neighbour majority vote without comparing every pair.
-
-    Labelled points are split into cells around pivots (a hash-chosen sample
-    of them, about sqrt(n) pivots). A query first takes the k nearest points
-    of its own cell; its k-th distance d then bounds the search, because a
-    point of cell c is at least dist(query, pivot_c) - radius_c away, so only
-    cells whose lower bound is within d are searched as well. The result
-    equals the brute-force answer, ties going to the smaller sample_id.
-    Columns: sample_id, votes, prediction.
-    """
-    import math
-
-    spark = labelled.sparkSession
-    n = labelled.count()
-    if n == 0:
-        return queries.select("sample_id", F.lit(0).alias("votes"), F.lit(0).alias("prediction"))
-    n_pivots = max(1, min(max_pivots, int(math.sqrt(n))))
-    pivots = (
-        labelled.select("features", F.xxhash64("sample_id").alias("_h"), "sample_id")
-        .orderBy("_h", "sample_id")
-        .limit(n_pivots)
-        .collect()
-    )
-    pivot_arr = F.array(*[F.array(*[F.lit(float(x)) for x in p["features"]]) for p in pivots])
-
-    def cells(df: DataFrame) -> DataFrame:
-        pd_ = F.transform(pivot_arr, lambda pv: F.sqrt(_sq_dist(F.col("features"), pv)))
-        out = df.withColumn("_pd", pd_)
-        return out.withColumn("cell", (F.array_position(F.col("_pd"), F.array_min("_pd")) - 1).cast("int"))
-
-    lab = cells(labelled.select("sample_id", "features", "label"))
-    lab = lab.select(
-        F.col("sample_id").alias("nid"), F.col("features").alias("nf"), "label", "cell",
-        F.col("_pd")[F.col("cell")].alias("_own"),
-    ).persist()
-    radius_rows = lab.groupBy("cell").agg(F.max("_own").alias("r")).collect()
-    radius = [None] * len(pivots)
-    for row in radius_rows:
-        radius[row["cell"]] = row["r"]
-    radius_arr = F.array(*[F.lit(float(r) if r is not None else float("inf")) for r in radius])
-    points = lab.drop("_own")
-
-    q = cells(queries.select("sample_id", "features"))
-    rank_w = Window.partitionBy("sample_id").orderBy("d2", "nid")
-    home = q.join(points, "cell").select("sample_id", "nid", "label", _sq_dist(F.col("features"), F.col("nf")).alias("d2"))
-    home_top = home.withColumn("_r", F.row_number().over(rank_w)).where(F.col("_r") <= k)
-    kth = home_top.groupBy("sample_id").agg(
-        F.when(F.count(F.lit(1)) >= k, F.sqrt(F.max("d2"))).otherwise(F.lit(float("inf"))).alias("dk")
-    )
-    q2 = q.join(kth, "sample_id", "left").withColumn("dk", F.coalesce("dk", F.lit(float("inf"))))
-    slack = F.col("dk") * F.lit(1 + 1e-9) + F.lit(1e-12)
-    others = F.filter(
-        F.sequence(F.lit(0), F.lit(len(pivots) - 1)),
-        lambda c: (c != F.col("cell")) & (F.col("_pd")[c] - radius_arr[c] <= slack),
-    )
-    far = (
-        q2.select("sample_id", "features", F.explode(others).alias("cell"))
-        .join(points, "cell")
-        .select("sample_id", "nid", "label", _sq_dist(F.col("features"), F.col("nf")).alias("d2"))
-    )
-    cands = home_top.select("sample_id", "nid", "label", "d2").unionByName(far)
-    top = cands.withColumn("_r", F.row_number().over(rank_w)).where(F.col("_r") <= k)
-    votes = top.groupBy("sample_id").agg(F.sum("label").cast("int").alias("votes"))
+    points = labelled.select(F.col("sample_id").alias("id"), F.col("features").alias("vec"), "label")
+    q = queries.select(F.col("sample_id").alias("qid"), F.col("features").alias("qvec"))
+    top = nearest(points, q, k)
+    votes = top.groupBy(F.col("qid").alias("sample_id")).agg(F.sum("label").cast("int").alias("votes"))
     out = queries.select("sample_id").join(votes, "sample_id", "left").withColumn(
         "votes", F.coalesce("votes", F.lit(0)).cast("int")
     )
