@@ -171,7 +171,8 @@ def logistic_scores(samples: DataFrame, model_path: str | None = None, folds: in
     acc = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction", metricName="accuracy")
     train_acc = acc.evaluate(model.transform(train))
     cv = CrossValidator(
-        estimator=lr, estimatorParamMaps=ParamGridBuilder().build(), evaluator=acc, numFolds=folds, seed=seed
+        estimator=lr, estimatorParamMaps=ParamGridBuilder().build(), evaluator=acc, numFolds=folds, seed=seed,
+        parallelism=folds,
     )
     cv_acc = float(cv.fit(train).avgMetrics[0])
     scored = model.transform(data).select(
