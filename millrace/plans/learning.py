@@ -152,6 +152,27 @@ def kmeans_assign(samples: DataFrame, k: int = 6, seeds=(1, 2, 3), centers_path:
     return model.transform(data).select("sample_id", F.col("cluster").cast("int"))
 
 
+def _cross_validated_accuracy(estimator, train: DataFrame, evaluator, folds: int, seed: int) -> float:
+    """Mean held-out accuracy over ``folds`` random folds; folds are fitted concurrently
+    (each fit is its own set of Spark jobs)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    parts = [p.persist() for p in train.randomSplit([1.0] * folds, seed=seed)]
+
+    def score(i: int) -> float:
+        rest = None
+        for j, p in enumerate(parts):
+            if j != i:
+                rest = p if rest is None else rest.unionByName(p)
+        return evaluator.evaluate(estimator.fit(rest).transform(parts[i]))
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        scores = list(pool.map(score, range(folds)))
+    for p in parts:
+        p.unpersist()
+    return float(sum(scores) / len(scores))
+
+
 def logistic_scores(samples: DataFrame, model_path: str | None = None, folds: int = 5, seed: int = 11):
     """Fit on labelled valid samples, score every valid sample.
 
@@ -160,21 +181,16 @@ def logistic_scores(samples: DataFrame, model_path: str | None = None, folds: in
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.functions import vector_to_array
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
     data = _vectors(valid(samples)).persist()
     train = data.where(F.col("label").isin(0, 1)).withColumn("label_d", F.col("label").cast("double"))
-    lr = LogisticRegression(featuresCol="vec", labelCol="label_d", maxIter=50, regParam=0.001)
+    lr = LogisticRegression(featuresCol="vec", labelCol="label_d", maxIter=50, regParam=0.0)
     model = lr.fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
     acc = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction", metricName="accuracy")
     train_acc = acc.evaluate(model.transform(train))
-    cv = CrossValidator(
-        estimator=lr, estimatorParamMaps=ParamGridBuilder().build(), evaluator=acc, numFolds=folds, seed=seed,
-        parallelism=folds,
-    )
-    cv_acc = float(cv.fit(train).avgMetrics[0])
+    cv_acc = _cross_validated_accuracy(lr, train.select("vec", "label_d"), acc, folds, seed)
     scored = model.transform(data).select(
         "sample_id", vector_to_array("probability")[1].alias("probability")
     )
