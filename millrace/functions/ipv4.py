@@ -13,10 +13,10 @@ def ipv4_to_long(addr: Column) -> Column:
     """Numeric value of a dotted IPv4 address; null when it is not one."""
     parts = F.split(addr, r"\.", -1)
     value = (
-        parts.getItem(0).cast("long") * 16777216
-        + parts.getItem(1).cast("long") * 65536
-        + parts.getItem(2).cast("long") * 256
-        + parts.getItem(3).cast("long")
+        F.get(parts, 0).try_cast("long") * 16777216
+        + F.get(parts, 1).try_cast("long") * 65536
+        + F.get(parts, 2).try_cast("long") * 256
+        + F.get(parts, 3).try_cast("long")
     )
     return F.when(addr.rlike(DOTTED_QUAD_PATTERN), value)
 

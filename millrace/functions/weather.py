@@ -26,11 +26,11 @@ def _field(line: Column, start: int, length: int) -> Column:
 def obs_time(line: Column) -> Column:
     """UTC observation time; null when the date or time does not exist."""
     return F.try_make_timestamp(
-        _field(line, 7, 4).cast("int"),
-        _field(line, 11, 2).cast("int"),
-        _field(line, 13, 2).cast("int"),
-        _field(line, 15, 2).cast("int"),
-        _field(line, 17, 2).cast("int"),
+        _field(line, 7, 4).try_cast("int"),
+        _field(line, 11, 2).try_cast("int"),
+        _field(line, 13, 2).try_cast("int"),
+        _field(line, 15, 2).try_cast("int"),
+        _field(line, 17, 2).try_cast("int"),
         F.lit(0),
         F.lit("UTC"),
     )
@@ -57,12 +57,12 @@ def parsed_fields(line: Column) -> list[Column]:
     return [
         _field(line, 1, 6).alias("station"),
         obs_time(line).alias("obs_time"),
-        (_field(line, 19, 6).cast("int") / 1000.0).alias("latitude"),
-        (_field(line, 25, 7).cast("int") / 1000.0).alias("longitude"),
-        _field(line, 32, 5).cast("int").alias("elevation"),
-        F.when(temp != MISSING_TEMPERATURE, temp.cast("int") / 10.0).alias("temperature"),
+        (_field(line, 19, 6).try_cast("int") / 1000.0).alias("latitude"),
+        (_field(line, 25, 7).try_cast("int") / 1000.0).alias("longitude"),
+        _field(line, 32, 5).try_cast("int").alias("elevation"),
+        F.when(temp != MISSING_TEMPERATURE, temp.try_cast("int") / 10.0).alias("temperature"),
         _field(line, 42, 1).alias("quality"),
-        F.when(pressure != MISSING_PRESSURE, pressure.cast("int") / 10.0).alias("pressure"),
+        F.when(pressure != MISSING_PRESSURE, pressure.try_cast("int") / 10.0).alias("pressure"),
     ]
 
 

@@ -36,42 +36,44 @@ def parse_combined_fields(line: Column) -> Column:
     """Struct of the fields of a line that matched ``COMBINED_LOG_PATTERN``.
 
     ``event_time`` is null when the date is not a real calendar date, which
-    makes the line malformed. ``user``, ``referer`` and ``agent`` are null
+    makes the line malformed. Every step is null-safe (``get``, ``try_cast``),
+    so the expression may be evaluated on any line, even before the shape
+    filter when the optimizer reorders predicates. ``user``, ``referer`` and ``agent`` are null
     when written as '-'; ``bytes`` is null when '-'.
     """
     tok = F.split(line, " ", 11)
-    quoted = F.split(tok.getItem(10), '"', -1)
-    stamp = F.substring(tok.getItem(3), 2, 20)  # dd/Mon/yyyy:HH:MM:SS
-    offset = tok.getItem(4)  # +hhmm]
-    month = ((F.instr(F.lit(_MONTHS_JOINED), F.substring(stamp, 4, 3)) + 2) / 3).cast("int")
+    quoted = F.split(F.get(tok, 10), '"', -1)
+    stamp = F.substring(F.get(tok, 3), 2, 20)  # dd/Mon/yyyy:HH:MM:SS
+    offset = F.get(tok, 4)  # +hhmm]
+    month = ((F.instr(F.lit(_MONTHS_JOINED), F.substring(stamp, 4, 3)) + 2) / 3).try_cast("int")
     local = F.try_make_timestamp(
-        F.substring(stamp, 8, 4).cast("int"),
+        F.substring(stamp, 8, 4).try_cast("int"),
         month,
-        F.substring(stamp, 1, 2).cast("int"),
-        F.substring(stamp, 13, 2).cast("int"),
-        F.substring(stamp, 16, 2).cast("int"),
-        F.substring(stamp, 19, 2).cast("int"),
+        F.substring(stamp, 1, 2).try_cast("int"),
+        F.substring(stamp, 13, 2).try_cast("int"),
+        F.substring(stamp, 16, 2).try_cast("int"),
+        F.substring(stamp, 19, 2).try_cast("int"),
         F.lit("UTC"),
     )
     offset_seconds = (
         F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(offset, 2, 2).cast("int") * 3600 + F.substring(offset, 4, 2).cast("int") * 60)
+        * (F.substring(offset, 2, 2).try_cast("int") * 3600 + F.substring(offset, 4, 2).try_cast("int") * 60)
     )
     event_time = F.timestamp_micros(F.unix_micros(local) - offset_seconds.cast("long") * 1_000_000)
-    protocol_tok = tok.getItem(7)
-    target = tok.getItem(6)
+    protocol_tok = F.get(tok, 7)
+    target = F.get(tok, 6)
     return F.struct(
-        tok.getItem(0).alias("client"),
-        F.nullif(tok.getItem(2), F.lit("-")).alias("user"),
+        F.get(tok, 0).alias("client"),
+        F.nullif(F.get(tok, 2), F.lit("-")).alias("user"),
         event_time.alias("event_time"),
-        F.substring(tok.getItem(5), 2, 1 << 30).alias("method"),
+        F.substring(F.get(tok, 5), 2, 1 << 30).alias("method"),
         target.alias("target"),
         F.substring_index(target, "?", 1).alias("path"),
         F.substring(protocol_tok, F.lit(1), F.length(protocol_tok) - 1).alias("protocol"),
-        tok.getItem(8).cast("int").alias("status"),
-        F.when(tok.getItem(9) != "-", tok.getItem(9).try_cast("long")).alias("bytes"),
-        F.nullif(quoted.getItem(1), F.lit("-")).alias("referer"),
-        F.nullif(quoted.getItem(3), F.lit("-")).alias("agent"),
+        F.get(tok, 8).try_cast("int").alias("status"),
+        F.when(F.get(tok, 9) != "-", F.get(tok, 9).try_cast("long")).alias("bytes"),
+        F.nullif(F.get(quoted, 1), F.lit("-")).alias("referer"),
+        F.nullif(F.get(quoted, 3), F.lit("-")).alias("agent"),
     )
 
 

@@ -63,7 +63,7 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
     pairs = F.flatten(
         F.transform(
             F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-            lambda i: F.transform(F.slice("s", i + 1, n), lambda b: F.struct(F.col("s")[i - 1].alias("a"), b.alias("b"))),
+            lambda i: F.transform(F.slice("s", i + 1, n), lambda b: F.struct(F.get(F.col("s"), i - 1).alias("a"), b.alias("b"))),
         )
     )
     exploded = s.where(n >= 2).select(F.explode(pairs).alias("p"))

@@ -62,8 +62,8 @@ def _moments(v: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     """(n, mean vector, sample covariance matrix) from one aggregation."""
     f = F.col("features")
     aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(f[i]).alias(f"s{i}") for i in range(DIMS)]
-    aggs += [F.sum(f[i] * f[j]).alias(f"p{i}_{j}") for i in range(DIMS) for j in range(i, DIMS)]
+    aggs += [F.sum(F.get(f, i)).alias(f"s{i}") for i in range(DIMS)]
+    aggs += [F.sum(F.get(f, i) * F.get(f, j)).alias(f"p{i}_{j}") for i in range(DIMS) for j in range(i, DIMS)]
     row = v.agg(*aggs).first()
     n = row["n"]
     s = np.array([row[f"s{i}"] or 0.0 for i in range(DIMS)])
@@ -86,7 +86,9 @@ def standardized(samples: DataFrame) -> DataFrame:
         sds[r["dim"]] = r["stddev"] or 0.0
     m = F.array(*[F.lit(float(x)) for x in means])
     s = F.array(*[F.lit(float(x)) for x in sds])
-    scaled = F.transform("features", lambda x, i: F.when(s[i] == 0, F.lit(0.0)).otherwise((x - m[i]) / s[i]))
+    scaled = F.transform(
+        "features", lambda x, i: F.when(F.get(s, i) == 0, F.lit(0.0)).otherwise((x - F.get(m, i)) / F.get(s, i))
+    )
     return v.select("sample_id", "label", scaled.alias("scaled"))
 
 
@@ -108,7 +110,7 @@ def principal_components(samples: DataFrame, k: int = 2) -> tuple[np.ndarray, np
 
 
 def _dot_centered(features: Column, mean: np.ndarray, comp: np.ndarray) -> Column:
-    terms = [(features[i] - F.lit(float(mean[i]))) * F.lit(float(comp[i])) for i in range(len(mean))]
+    terms = [(F.get(features, i) - F.lit(float(mean[i]))) * F.lit(float(comp[i])) for i in range(len(mean))]
     total = terms[0]
     for t in terms[1:]:
         total = total + t
