@@ -2,7 +2,7 @@
 
 Each round is a join of the current node state with the edge list followed
 by an aggregation on the receiving node; only scalars (changed-node counts,
-dangling mass, largest change) come back to the driver. State is written to
+dangling mass, largest change) come back to Spark's driver. State is written to
 the shared checkpoint folder every ``checkpoint_every`` rounds so the plan
 does not grow with the number of rounds.
 """

@@ -2,7 +2,7 @@
 
 Valid samples have a 12-element feature array of finite values. Statistics
 are computed with one distributed aggregation each; only model parameters
-(means, a 12x12 covariance, fitted coefficients, centers) reach the driver,
+(means, a 12x12 covariance, fitted coefficients, centers) reach Spark's driver,
 and scoring is applied back on the executors as column expressions or
 MLlib transformers.
 """

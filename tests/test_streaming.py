@@ -1,6 +1,6 @@
-"""Streaming jobs: files arrive in offset order over two runs with a restart between.
+"""Streaming jobs: files arrive in offset order in two steps with a restart between.
 
-The table is cut into several files that land in a folder in two rounds;
+The table is cut into several files that land in a folder in two steps;
 each round processes what is there and stops. Final results must equal
 the batch jobs over the whole table.
 """
@@ -32,7 +32,7 @@ def _land(table: str, key: str, folder: str, parts: range, landing: str) -> None
         )
 
 
-def _two_rounds(start, table, key, folder="sf0.01"):
+def _land_in_two_steps(start, table, key, folder="sf0.01"):
     landing = tempfile.mkdtemp(prefix="landing-")
     work = tempfile.mkdtemp(prefix="stream-work-")
     _land(table, key, folder, range(0, 3), landing)
@@ -44,7 +44,7 @@ def _two_rounds(start, table, key, folder="sf0.01"):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_ingest_survives_restart(spark, folder):
-    work = _two_rounds(lambda src, w: logs.start_ingest(spark, src, w, max_files_per_trigger=1), "access_log", "offset_id", folder)
+    work = _land_in_two_steps(lambda src, w: logs.start_ingest(spark, src, w, max_files_per_trigger=1), "access_log", "offset_id", folder)
     got = logs.read_ingested(spark, work)
     want = weblogs.hits(read_table(spark, os.path.join(data_root(), folder), "access_log")).select(*weblogs.HIT_COLUMNS)
     assert normalized_rows(got.collect()) == normalized_rows(want.collect())
@@ -61,7 +61,7 @@ def test_replayed_batch_does_not_duplicate(spark, sf001):
 
 
 def test_dedup_counts_deliveries(spark):
-    work = _two_rounds(lambda src, w: logs.start_dedup(spark, src, w, max_files_per_trigger=2), "access_log", "offset_id")
+    work = _land_in_two_steps(lambda src, w: logs.start_dedup(spark, src, w, max_files_per_trigger=2), "access_log", "offset_id")
     got = logs.read_latest(spark, f"{work}/counts", ["server", "line"]).select(
         "offset_id", "server", "line", "received_at", "deliveries"
     )
@@ -75,7 +75,7 @@ def test_dedup_counts_deliveries(spark):
 
 
 def test_word_count_survives_restart(spark, sf001):
-    work = _two_rounds(lambda src, w: words.start_word_count(spark, src, w, max_files_per_trigger=1), "text_lines", "line_id")
+    work = _land_in_two_steps(lambda src, w: words.start_word_count(spark, src, w, max_files_per_trigger=1), "text_lines", "line_id")
     got = words.current_counts(spark, work)
     want = corpus.word_count(spark, sf001)
     assert normalized_rows(got.collect()) == normalized_rows(want.collect())
@@ -83,7 +83,7 @@ def test_word_count_survives_restart(spark, sf001):
 
 def test_geo_enrich_matches_batch(spark, sf001):
     blocks = read_table(spark, sf001, "ip_blocks")
-    work = _two_rounds(
+    work = _land_in_two_steps(
         lambda src, w: logs.start_geo_enrich(spark, src, blocks, w, max_files_per_trigger=2), "access_log", "offset_id"
     )
     got = logs.country_counts(spark.read.parquet(f"{work}/enriched"))
@@ -108,7 +108,7 @@ def _safe_and_all(spark, data_dir, minutes_key):
 def test_status_windows_within_bounds(spark, sf001):
     from pyspark.sql import functions as F
 
-    work = _two_rounds(lambda src, w: logs.start_status_windows(spark, src, w, max_files_per_trigger=1), "access_log", "offset_id")
+    work = _land_in_two_steps(lambda src, w: logs.start_status_windows(spark, src, w, max_files_per_trigger=1), "access_log", "offset_id")
     got = {(r.window_start, r.status): r.hits for r in logs.read_latest(spark, f"{work}/counts", ["window_start", "status"]).collect()}
     bounds = _safe_and_all(
         spark, sf001,
@@ -125,7 +125,7 @@ def test_status_windows_within_bounds(spark, sf001):
 def test_error_alerts_within_bounds(spark, sf001):
     from pyspark.sql import functions as F
 
-    work = _two_rounds(lambda src, w: logs.start_error_alerts(spark, src, w, max_files_per_trigger=1), "access_log", "offset_id")
+    work = _land_in_two_steps(lambda src, w: logs.start_error_alerts(spark, src, w, max_files_per_trigger=1), "access_log", "offset_id")
     got = {(r.server, r.window_start) for r in logs.read_latest(spark, f"{work}/alerts", ["server", "window_start"]).collect()}
     bounds = _safe_and_all(
         spark, sf001,
