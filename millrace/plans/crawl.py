@@ -134,6 +134,28 @@ def upsert_fetches(current: DataFrame, seen_ids: DataFrame, batch: DataFrame) ->
     return merged, seen_ids.unionByName(fresh.select("fetch_id"))
 
 
+def upsert_page_table(spark: SparkSession, path: str, batch: DataFrame) -> int:
+    """Merge a batch of fetch records into the versioned page table at ``path``.
+
+    The fetch ids merged so far are kept beside the pages (``path/seen``,
+    versioned the same way), so re-applying a batch changes nothing.
+    """
+    from millrace.operators import versioned
+
+    v = versioned.latest_version(spark, f"{path}/pages")
+    if v is None:
+        pages, seen = current_fetches(batch.dropDuplicates(["fetch_id"])), batch.select("fetch_id").distinct()
+        nxt = 0
+    else:
+        pages, seen = upsert_fetches(
+            spark.read.parquet(f"{path}/pages/version={v}"), spark.read.parquet(f"{path}/seen/version={v}"), batch
+        )
+        nxt = v + 1
+    seen.write.mode("overwrite").parquet(f"{path}/seen/version={nxt}")
+    pages.write.mode("overwrite").parquet(f"{path}/pages/version={nxt}")
+    return nxt
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def latest_crawl_per_url(spark: SparkSession, data_dir: str) -> DataFrame:

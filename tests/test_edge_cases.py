@@ -149,3 +149,31 @@ def test_baskets_null_empty_and_repeats(spark):
     assert days == {1: (3, 3, 2), 2: (1, 3, 3)}
     sets = {tuple(r["items"]): r["baskets"] for r in baskets.frequent_sets(b, 0.75).collect()}
     assert sets == {("a",): 2, ("b",): 2, ("a", "b"): 2}
+
+
+def test_versioned_rating_table_upserts(spark, tmp_path):
+    from millrace.operators import versioned
+    from millrace.plans import ratings
+
+    t = dt.datetime(2024, 1, 1)
+    schema = "user_id long, movie_id long, rating float, rated_at timestamp"
+    path = str(tmp_path / "ratings")
+    b1 = spark.createDataFrame([(1, 1, 2.0, t), (1, 2, 3.0, t)], schema)
+    b2 = spark.createDataFrame([(1, 1, 4.0, t + dt.timedelta(days=1))], schema)
+    assert ratings.upsert_rating_table(spark, path, b1) == 0
+    assert ratings.upsert_rating_table(spark, path, b2) == 1
+    cur = {(r.user_id, r.movie_id): (r.rating, r.versions) for r in versioned.read_current(spark, path).collect()}
+    assert cur == {(1, 1): (4.0, 2), (1, 2): (3.0, 1)}
+
+
+def test_versioned_page_table_ignores_reapplied_batch(spark, tmp_path):
+    t = dt.datetime(2026, 1, 1)
+    schema = "fetch_id long, url string, fetched_at timestamp, http_status int, content_type string, title string, outlinks array<string>"
+    path = str(tmp_path / "pages")
+    b1 = spark.createDataFrame([(1, "u", t, 200, None, None, None), (2, "v", t, 404, None, None, None)], schema)
+    b2 = spark.createDataFrame([(3, "u", t + dt.timedelta(hours=1), 500, None, None, None)], schema)
+    crawl.upsert_page_table(spark, path, b1)
+    crawl.upsert_page_table(spark, path, b2)
+    crawl.upsert_page_table(spark, path, b2)
+    pages = spark.read.parquet(f"{path}/pages/version=2")
+    assert {(r.url, r.fetch_id, r.fetches) for r in pages.collect()} == {("u", 3, 2), ("v", 2, 1)}
