@@ -84,6 +84,7 @@ def pagerank(
     tolerance: float = 1e-9,
     max_rounds: int = 10_000,
     checkpoint_every: int = 5,
+    broadcast_nodes: int = 2_000_000,
 ) -> DataFrame:
     """(id, rank) solving r = (1-d)/N + d * (in-flow + D/N), D the dangling mass.
 
@@ -100,13 +101,17 @@ def pagerank(
     )
     dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
+    # With a node table of checked, bounded size, ship it to the edges instead
+    # of shuffling the (larger) edge table every round.
+    small = n <= broadcast_nodes
     for i in range(max_rounds):
+        ranks = F.broadcast(state) if small else state
         inflow = (
-            state.join(weighted, F.col("id") == F.col("src"))
+            weighted.join(ranks, F.col("id") == F.col("src"))
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
-        new = state.join(inflow, "id", "left").select(
+        new = state.join(F.broadcast(inflow) if small else inflow, "id", "left").select(
             "id",
             "dangling",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
