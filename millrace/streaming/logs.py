@@ -131,8 +131,9 @@ def session_windows(stream: DataFrame, gap: str = "30 minutes") -> DataFrame:
         F.sum(F.coalesce("bytes", F.lit(0).cast("long"))).cast("long").alias("bytes"),
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
+        F.approx_count_distinct("path", rsd=0.01).alias("paths"),
     )
-    return s.select("client", "session_start", "session_end", "hits", "bytes")
+    return s.select("client", "session_start", "session_end", "hits", "bytes", "paths")
 
 
 def start_sessions(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None):

@@ -137,3 +137,20 @@ def test_error_alerts_within_bounds(spark, sf001):
             assert (r.server, r.ws) in got
         if r["all"] < 5:
             assert (r.server, r.ws) not in got
+
+
+def test_closed_stream_sessions_match_batch_sessions(spark, sf001):
+    work = _land_in_two_steps(lambda src, w: logs.start_sessions(spark, src, w, max_files_per_trigger=2), "access_log", "offset_id")
+    streamed = spark.read.parquet(f"{work}/sessions").collect()
+    batch = {
+        (r.client, r.session_start): r
+        for r in weblogs.sessionize_clients(spark, sf001).collect()
+    }
+    assert streamed
+    matched = 0
+    for r in streamed:
+        b = batch.get((r.client, r.session_start))
+        if b is not None and (b.session_end, b.hits, b.bytes) == (r.session_end, r.hits, r.bytes):
+            matched += 1
+    # Lines later than the allowed delay are dropped by the stream, so a few sessions may differ.
+    assert matched >= 0.95 * len(streamed)
