@@ -23,39 +23,47 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000, checkpoint_every: int = 3
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest node id reachable through undirected edges.
 
-    Min-label propagation where only nodes whose label dropped in the last
-    round send messages, so late rounds touch only the still-changing part
-    of the graph.
+    Alternates two contractions until the edge set stays the same: every node
+    passes its smallest neighbour on to its larger neighbours, then to its
+    smaller ones. Each component ends as a star around its smallest node, after
+    a number of rounds that grows with the logarithm of its size, not with its
+    diameter. Nodes without an edge are components of their own.
     """
-    adj = cut(undirected(edges))
-    labels = cut(nodes.select(F.col("id"), F.col("id").alias("label")))
-    active = labels
-    for i in range(max_rounds):
-        offers = (
-            active.join(adj, F.col("id") == F.col("src"))
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("offer"))
-        )
-        improved = offers.join(labels, "id").where(F.col("offer") < F.col("label")).select(
-            "id", F.col("offer").alias("label")
-        )
-        improved = cut(improved)
-        if improved.isEmpty():
+    both = undirected(edges)
+    pairs = cut(both.where(F.col("src") > F.col("dst")))
+    state = _fingerprint(pairs)
+    while state[0]:
+        pairs = cut(_pull_smaller(_pull_larger(pairs)))
+        before, state = state, _fingerprint(pairs)
+        if before == state:
             break
-        labels = labels.join(improved.withColumnRenamed("label", "new"), "id", "left").select(
-            "id", F.coalesce("new", "label").alias("label")
-        )
-        if (i + 1) % checkpoint_every == 0:
-            labels = cut(labels)
-        else:
-            labels = labels.persist()
-        active = improved
-    return labels.select("id", F.col("label").alias("component"))
+    centres = pairs.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    return nodes.select("id").join(centres, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def _fingerprint(pairs: DataFrame) -> tuple:
+    """Count and order-free digests of a set of edges."""
+    code = F.xxhash64("src", "dst")
+    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(code), F.sum(F.shiftright(code, 24))).first())
+
+
+def _pull_larger(pairs: DataFrame) -> DataFrame:
+    """Join every larger neighbour of a node to the node's smallest neighbour, or to the node if that is smaller."""
+    least = pairs.groupBy("src").agg(F.min("dst").alias("least")).select(F.col("src").alias("node"), "least")
+    # A pair's smaller end takes the least of its own smaller neighbours; without any it stays the centre.
+    return pairs.join(least, F.col("dst") == F.col("node"), "left").select(
+        "src", F.coalesce("least", "dst").alias("dst")
+    ).distinct()
+
+
+def _pull_smaller(pairs: DataFrame) -> DataFrame:
+    """Join a node and all its smaller neighbours to the smallest of them."""
+    least = pairs.groupBy("src").agg(F.min("dst").alias("least"))
+    others = pairs.join(least, "src").where(F.col("dst") != F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return others.unionByName(least.select("src", F.col("least").alias("dst"))).distinct()
 
 
 def bfs_hops(
