@@ -75,6 +75,15 @@ def span_hash(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mixed((running[end] - running[start]) * down[start] + (end - start).astype(U64))
 
 
+def turns(*columns: np.ndarray) -> np.ndarray:
+    """Marks each row that differs from the one before it; the first row counts as different."""
+    out = np.zeros(len(columns[0]), dtype=bool)
+    out[:1] = True
+    for column in columns:
+        out[1:] |= column[1:] != column[:-1]
+    return out
+
+
 @dataclass
 class Texts:
     """Neighbouring texts of a batch: their bytes and the bounds of each text."""
