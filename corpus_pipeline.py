@@ -29,7 +29,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Keep the document with the smallest id of each group of near duplicates, once if its row is repeated."""
     groups = saved(near_duplicates(docs), "groups")
     others = groups.where("id != component_id").select(F.col("id").alias("doc_id")).distinct()
-    kept = docs.join(others, "doc_id", "left_anti")
+    kept = docs.join(others.hint("merge"), "doc_id", "left_anti")
     repeated = groups.groupBy(F.col("id").alias("doc_id")).count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept

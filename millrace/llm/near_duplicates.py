@@ -133,10 +133,11 @@ def similar_rows(texts: pa.Array, ids: np.ndarray, side: np.ndarray, width: int,
 
 def confirmed_links(documents: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
     """(src, dst) over (id, text) and (id, family): links that keep each set of similar documents together."""
-    members = families.join(documents, "id")
-    blocks = families.join(documents.select("id", F.octet_length("text").alias("bytes")), "id").groupBy("family").agg(
+    # Membership grows with the documents, so it is never broadcast.
+    members = saved(documents.join(families.hint("merge"), "id"), "similar-texts")
+    blocks = members.groupBy("family").agg(
         F.greatest(
-            F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("bytes") / BLOCK_BYTES), F.lit(1)
+            F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES), F.lit(1)
         ).cast("int").alias("blocks")
     )
     placed = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
