@@ -176,8 +176,21 @@ def rule_counts(documents: DataFrame, id_col: str, text_col: str, forest: Forest
     return source.mapInArrow(scan, ", ".join(fields))
 
 
-def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", good_col: str = "quality") -> Forest:
-    """Grow a forest on labelled good documents and choose its threshold on all labelled ones.
+def with_paths(counts: DataFrame, forest: Forest) -> DataFrame:
+    """Set ``_path`` of counted rows."""
+    names = [f"_{c}" for c in COUNTS + MORE_COUNTS]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.stack([batch[c].to_numpy() for c in names], axis=1)
+            path = pa.array(forest.path_lengths(statistics_of(rows)))
+            yield pa.RecordBatch.from_arrays([path if c == "_path" else batch[c] for c in counts.columns], names=counts.columns)
+
+    return counts.mapInArrow(score, counts.schema)
+
+
+def fit(counts: DataFrame, labels: DataFrame, id_col: str = "doc_id", good_col: str = "quality") -> Forest:
+    """Grow a forest on counted rows with good labels and choose its threshold on all labelled ones.
 
     The forest grows on at most ``TREES * TREE_ROWS`` labelled documents, taken by a
     hash of their ids. The threshold makes the fewest errors, good documents
@@ -188,9 +201,7 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     known = labels.where(F.col(good_col).isNotNull()).groupBy(F.col(id_col).cast("long").alias("_id")).agg(
         (F.min(good_col) > 0).alias("good")
     )
-    chosen = documents.join(known.select(F.col("_id").alias("_known")), F.col(id_col) == F.col("_known"), "left_semi")
-    counted = saved(rule_counts(chosen, id_col, text_col).join(known, "_id"), "rule-counts")
-    usable = counted.where(~fails_rules())
+    usable = saved(counts.where(~fails_rules()).join(known, "_id"), "labelled-counts")
     names = [f"_{c}" for c in COUNTS + MORE_COUNTS]
     sample = usable.orderBy(F.xxhash64("_id"), "_id").limit(TREES * TREE_ROWS).select(*names, "good").toPandas()
     if sample.good.nunique() < 2:
@@ -198,14 +209,8 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     rows, good = statistics_of(sample[names].to_numpy()), sample.good.to_numpy(dtype=bool)
     forest = grow(rows[good], rows.min(axis=0), rows.max(axis=0))
     top = float(forest.path.max())
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = np.stack([batch.column(i).to_numpy() for i in range(len(names))], axis=1)
-            bins = np.minimum((forest.path_lengths(statistics_of(counts)) / top * BINS).astype(np.int64), BINS - 1)
-            yield pa.RecordBatch.from_arrays([pa.array(bins), batch.column(len(names))], names=["bin", "good"])
-
-    found = usable.select(*names, "good").mapInArrow(measure, "bin long, good boolean").groupBy("bin").agg(
+    place = F.least(F.floor(F.col("_path") / top * BINS), F.lit(BINS - 1))
+    found = with_paths(usable, forest).groupBy(place.alias("bin")).agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
     ).toPandas().sort_values("bin")
     # What falls in the bins up to the chosen one goes.
@@ -215,31 +220,31 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     return forest
 
 
-def judged(documents: DataFrame, forest: Forest, id_col: str = "doc_id", text_col: str = "text", keep: list[str] = []) -> DataFrame:
-    """Counts and verdict of every row.
+def judged(counts: DataFrame, forest: Forest) -> DataFrame:
+    """Add the verdict ``_kept``, and ``_failed`` for the fixed rules, to rows with their path lengths.
 
     Fixed rules reject a document of fewer than 50 words, or with over half of its
     words in three-word windows that it repeats; the forest rejects what is isolated
     sooner than its threshold. Null and empty texts have no words and are rejected.
     Every row is judged by itself, so repeated rows and ids get equal verdicts.
     """
-    rows = rule_counts(documents, id_col, text_col, forest, keep)
-    return rows.withColumn("_failed", fails_rules()).withColumn(
-        "_kept", ~F.col("_failed") & (F.col("_path") >= F.lit(float(forest.threshold)))
-    )
+    usual = F.col("_path") >= F.lit(float(forest.threshold))
+    return counts.withColumn("_failed", fails_rules()).withColumn("_kept", ~F.col("_failed") & usual)
 
 
 def good_documents(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``documents`` that pass, with all their columns."""
     names = documents.columns
-    passed = judged(documents, fit(documents, labels, id_col, text_col), id_col, text_col, keep=names).where("_kept")
+    forest = fit(rule_counts(documents, id_col, text_col), labels, id_col)
+    passed = judged(rule_counts(documents, id_col, text_col, forest, keep=names), forest).where("_kept")
     return passed.select(*[F.col(f"c{i}").alias(name) for i, name in enumerate(names)])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts of every document and whether it is good enough to train on."""
-    documents = table(spark, data_dir, "documents")
-    found = judged(documents, fit(documents, table(spark, data_dir, "labels")))
+    counts = saved(rule_counts(table(spark, data_dir, "documents"), "doc_id", "text"), "rule-counts")
+    forest = fit(counts, table(spark, data_dir, "labels"))
+    found = judged(with_paths(counts, forest), forest)
     return found.select(
         F.col("_id").alias("doc_id"), *[F.col(f"_{c}").alias(c) for c in COUNTS],
         F.col("_failed").alias("base_failed"), F.col("_kept").alias("kept"), F.col("_path").alias("path_length"),
