@@ -178,13 +178,13 @@ def rule_counts(documents: DataFrame, id_col: str, text_col: str, forest: Forest
 
 def with_paths(counts: DataFrame, forest: Forest) -> DataFrame:
     """Set ``_path`` of counted rows."""
-    names = [f"_{c}" for c in COUNTS + MORE_COUNTS]
+    names, columns = [f"_{c}" for c in COUNTS + MORE_COUNTS], counts.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.stack([batch[c].to_numpy() for c in names], axis=1)
             path = pa.array(forest.path_lengths(statistics_of(rows)))
-            yield pa.RecordBatch.from_arrays([path if c == "_path" else batch[c] for c in counts.columns], names=counts.columns)
+            yield pa.RecordBatch.from_arrays([path if c == "_path" else batch[c] for c in columns], names=columns)
 
     return counts.mapInArrow(score, counts.schema)
 
