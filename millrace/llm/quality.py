@@ -203,7 +203,10 @@ def fit(counts: DataFrame, labels: DataFrame, id_col: str = "doc_id", good_col:
     )
     usable = saved(counts.where(~fails_rules()).join(known, "_id"), "labelled-counts")
     names = [f"_{c}" for c in COUNTS + MORE_COUNTS]
-    sample = usable.orderBy(F.xxhash64("_id"), "_id").limit(TREES * TREE_ROWS).select(*names, "good").toPandas()
+    # A hash draws about half as many rows again as are wanted, so each task sends only its share.
+    draw, most = F.pmod(F.xxhash64("_id"), F.lit(1 << 30)), TREES * TREE_ROWS
+    drawn = usable.where(draw < F.lit(int(1.5 * most / max(1, usable.count()) * (1 << 30))))
+    sample = drawn.orderBy(draw, "_id").limit(most).select(*names, "good").toPandas()
     if sample.good.nunique() < 2:
         return grow(np.zeros((0, 1)), np.zeros(1), np.zeros(1))
     rows, good = statistics_of(sample[names].to_numpy()), sample.good.to_numpy(dtype=bool)
