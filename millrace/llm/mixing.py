@@ -144,13 +144,12 @@ def mixed_sources(
 def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself: every row of ``documents`` as often as it is taken, with all its columns.
 
-    Rows that share an id are taken in turn, as often as all of them together.
+    Rows that share an id are each taken as often as the one taken most.
     """
-    taken = mixed_sources(documents, id_col, text_col, source_col).groupBy("id").agg(
-        F.max("copies").alias("_copies")
-    ).where("_copies > 0").withColumnRenamed("id", "_id")
-    joined = documents.join(taken, F.col(id_col).cast("long").eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[documents[c] for c in documents.columns])
+    taken = mixed_sources(documents, id_col, text_col, source_col).groupBy("id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = documents.select(F.col(id_col).cast("long").alias("row_id"), F.struct("*").alias("row"))
+    joined = rows.join(taken, F.col("row_id").eqNullSafe(F.col("id")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
