@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RECORD_PATTERN = r"^\d{6}\d{12}[+-]\d{5}[+-]\d{6}[+-]\d{4}[+-]\d{4}[0129]\d{5}$"
+RECORD_PATTERN = r"^\d{6}\d{12}[+-]\d{5}[+-]\d{6}[+-]\d{4}[+-]\d{4}[0129]\d{5}\z"
 MISSING_TEMPERATURE = "+9999"
 MISSING_PRESSURE = "99999"
 USABLE_QUALITY = ("0", "1")

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 # English month abbreviations, in calendar order.
 MONTH_ABBREVIATIONS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 
-# Fields without spaces or quotes; time fields range-checked; offset +-hhmm.
+# Fields without spaces or quotes; \z, unlike $, lets no line break follow; time fields range-checked; offset +-hhmm.
 COMBINED_LOG_PATTERN = (
     r'^[^\s"]+ - [^\s"]+ '
     r"\[\d{2}/(?:" + "|".join(MONTH_ABBREVIATIONS) + r")/\d{4}"
     r":(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-](?:[01]\d|2[0-3])[0-5]\d\] "
-    r'"[^\s"]+ [^\s"]+ [^\s"]+" \d{3} (?:\d+|-) "[^"]*" "[^"]*"$'
+    r'"[^\s"]+ [^\s"]+ [^\s"]+" \d{3} (?:\d+|-) "[^"]*" "[^"]*"\z'
 )
 
 _MONTHS_JOINED = "".join(MONTH_ABBREVIATIONS)

@@ -100,6 +100,8 @@ def pagerank(
     changes by more than ``tolerance`` of its value.
     """
     n = nodes.count()
+    if n == 0:
+        return nodes.select("id", F.lit(0.0).alias("rank"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = cut(edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
     state = cut(
@@ -144,10 +146,11 @@ def label_propagation(
     """(id, label): synchronous label propagation on the undirected graph.
 
     Every round each node takes the label most frequent among its
-    neighbours, ties to the smallest label; isolated nodes keep their own.
+    neighbours and itself, ties to the smallest label. Its own vote keeps two
+    nodes joined only to each other from swapping labels for ever.
     Stops when no label changes or after ``max_rounds``.
     """
-    adj = cut(undirected(edges))
+    adj = cut(undirected(edges).unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"))))
     labels = cut(nodes.select("id", F.col("id").alias("label")))
     for i in range(max_rounds):
         votes = (

@@ -47,7 +47,9 @@ def link_graph(current: DataFrame, drop_empty: bool = True) -> DataFrame:
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return link_graph(current_fetches(_crawl(spark, data_dir)))
+    # Only what links need is read and shuffled.
+    fetches = _crawl(spark, data_dir).select("url", *CRAWL_ORDER, "http_status", "outlinks")
+    return link_graph(latest_by_key(fetches, ["url"], CRAWL_ORDER))
 
 
 def sources_per_target(edges: DataFrame) -> DataFrame:
