@@ -28,12 +28,13 @@ from millrace.functions.weblog import (
     status_class,
 )
 from millrace.operators import ordered
+from millrace.operators.lineage import cut
 from millrace.operators.lookup import join_reference
 from millrace.operators.sessions import assign_sessions
 from millrace.operators.sketches import heavy_hitters
 from millrace.operators.topk import top_k
 from millrace.session import fresh_dir
-from millrace.sources import read_table
+from millrace.sources import read_table, stored_table
 
 
 # ---------------------------------------------------------------- building blocks
@@ -319,31 +320,48 @@ def quarantine(access_log: DataFrame) -> DataFrame:
 
 
 def ingest_access_log(spark: SparkSession, source: str, output: str) -> dict[str, int]:
-    """Parse raw log lines at ``source`` into a hits table at ``output``.
-
-    Writes ``output/hits`` partitioned by UTC event date and
-    ``output/quarantine`` with every null or malformed delivery. The hits
-    partitions are overwritten as a whole, so a re-run over the same input
-    gives the same rows. Returns counts of hits, malformed lines and
-    redeliveries.
+    """Merge the raw log lines at ``source`` into the hits table at ``output``.
+
+    Writes ``output/hits``, partitioned by UTC event date, and
+    ``output/quarantine`` with every null or malformed line. The days that the
+    lines touch are read, merged and replaced; other days stay as they are. So
+    a log may come in several deliveries, in any order, and a repeated one
+    changes nothing. Returns counts over this delivery: distinct hits,
+    malformed lines and redeliveries.
     """
     from millrace.sources.tables import SCHEMAS
 
     raw = spark.read.schema(SCHEMAS["access_log"]).parquet(source)
-    h = hits(raw).select(*HIT_COLUMNS).withColumn("event_date", utc_date("event_time"))
+    fresh = cut(
+        hits(raw).select(*HIT_COLUMNS, F.sha2("line", 256).alias("line_digest"), utc_date("event_time").alias("event_date"))
+    )
+    bad = cut(quarantine(raw))
+    days = [r[0] for r in fresh.select("event_date").distinct().collect()]
+    stored = stored_table(spark, f"{output}/hits", fresh.schema).where(F.col("event_date").isin(days))
+    fields = [c for c in fresh.columns if c not in ("server", "line_digest", "received_at", "offset_id")]
+    merged = (
+        fresh.unionByName(stored)
+        .groupBy("server", "line_digest")
+        .agg(
+            F.min("received_at").alias("received_at"),
+            F.min("offset_id").alias("offset_id"),
+            F.first(F.struct(*fields)).alias("_f"),
+        )
+        .select("server", "line_digest", "received_at", "offset_id", "_f.*")
+    )
+    # The merged days are complete in the shared folder before any stored day is replaced.
     (
-        h.write.mode("overwrite")
+        cut(merged.select(*fresh.columns))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(f"{output}/hits")
     )
-    quarantine(raw).write.mode("overwrite").parquet(f"{output}/quarantine")
-    # Counts come from the written tables and the input row count, which
-    # Parquet answers from file footers, so the raw lines are not re-parsed.
-    n_hits = spark.read.parquet(f"{output}/hits").count()
-    n_bad = spark.read.parquet(f"{output}/quarantine").count()
-    n_well_formed = raw.count() - n_bad
-    return {"hits": n_hits, "malformed": n_bad, "redeliveries": n_well_formed - n_hits}
+    known = stored_table(spark, f"{output}/quarantine", bad.schema)
+    same = [bad[c].eqNullSafe(known[c]) for c in ("offset_id", "server", "line")]
+    bad.join(known, same[0] & same[1] & same[2], "left_anti").write.mode("append").parquet(f"{output}/quarantine")
+    n_hits, n_bad = fresh.count(), bad.count()
+    return {"hits": n_hits, "malformed": n_bad, "redeliveries": raw.count() - n_bad - n_hits}
 
 
 # ---------------------------------------------------------------- jobs over a data folder
@@ -352,7 +370,8 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest into a fresh folder and return the written hits table."""
     out = fresh_dir(spark, "access-log-ingest")
     ingest_access_log(spark, f"{data_dir.rstrip('/')}/access_log.parquet", out)
-    return spark.read.parquet(f"{out}/hits").select(*HIT_COLUMNS)
+    schema = hits(read_table(spark, data_dir, "access_log")).select(*HIT_COLUMNS).schema
+    return stored_table(spark, f"{out}/hits", schema)
 
 
 def status_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ inference and lets Catalyst prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -77,6 +78,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table that a job keeps at ``path``; no rows while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 # Raw-text tables whose rows go through CPU-heavy parsing right after the scan.
 PARSED_TABLES = {"access_log", "text_lines", "weather_obs"}
 

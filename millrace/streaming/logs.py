@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace.functions.time import utc_date
 from millrace.functions.weblog import matches_combined_format
-from millrace.plans.weblogs import HIT_COLUMNS, _with_fields, country_of_clients
+from millrace.plans.weblogs import HIT_COLUMNS, _with_fields, country_of_clients, hits, quarantine
 from millrace.session import fresh_dir
-from millrace.sources import read_table, stream_table, table_path
-from millrace.streaming.sinks import read_latest, run_to_completion, upsert_log, write_batch
+from millrace.sources import SCHEMAS, read_table, stored_table, stream_table, table_path
+from millrace.streaming.sinks import open_groups, read_latest, run_to_completion, upsert_log, write_batch
 
 ALLOWED_DELAY = "10 minutes"
 
@@ -28,9 +29,11 @@ def _well_formed(stream: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest with redelivery removal
 
-def ingest_batch(spark: SparkSession, table: str):
+def ingest_batch(spark: SparkSession, table: str, rejected: str):
     """foreachBatch function merging one batch of raw lines into the hits table.
 
+    Null and malformed lines go to the table ``rejected`` with a reason.
+
     The batch is reduced to distinct (server, line) with the earliest
     delivery, then anti-joined with rows already written by earlier batches
     for the same event dates (partition pruning keeps that lookup to the
@@ -39,94 +42,105 @@ def ingest_batch(spark: SparkSession, table: str):
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        hits = (
+        write_batch(quarantine(batch), batch_id, rejected)
+        found = (
             batch.where(matches_combined_format(F.col("line")))
             .groupBy("server", "line")
             .agg(F.min("received_at").alias("received_at"), F.min("offset_id").alias("offset_id"))
         )
-        hits = _with_fields(hits).withColumn("event_date", utc_date("event_time")).persist()
-        dates = [r[0] for r in hits.select("event_date").distinct().collect()]
-        if not dates:
-            hits.unpersist()
-            return
-        try:
-            earlier = (
-                spark.read.parquet(table)
-                .where(F.col("event_date").isin(dates) & (F.col("batch") < batch_id))
-                .select("server", "line")
-            )
-            new = hits.join(earlier, ["server", "line"], "left_anti")
-        except Exception as err:  # the table does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            new = hits
-        write_batch(new.select(*HIT_COLUMNS, "line", "event_date"), batch_id, table, ["event_date"])
-        hits.unpersist()
+        found = _with_fields(found).select(
+            *HIT_COLUMNS, F.sha2("line", 256).alias("line_digest"), utc_date("event_time").alias("event_date")
+        ).persist()
+        dates = [r[0] for r in found.select("event_date").distinct().collect()]
+        if dates:
+            schema = T.StructType([*found.schema.fields, T.StructField("batch", T.LongType())])
+            earlier = stored_table(spark, table, schema).where(F.col("event_date").isin(dates) & (F.col("batch") < batch_id))
+            new = found.join(earlier.select("server", "line_digest"), ["server", "line_digest"], "left_anti")
+            write_batch(new.select(*found.columns), batch_id, table, ["event_date"])
+        found.unpersist()
 
     return merge
 
 
 def start_ingest(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None):
     raw = stream_table(spark, source, "access_log", max_files_per_trigger)
-    writer = raw.writeStream.foreachBatch(ingest_batch(spark, f"{work}/hits"))
+    writer = raw.writeStream.foreachBatch(ingest_batch(spark, f"{work}/hits", f"{work}/quarantine"))
     return run_to_completion(writer, f"{work}/checkpoint")
 
 
 def read_ingested(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.parquet(f"{work}/hits").select(*HIT_COLUMNS)
+    no_lines = spark.createDataFrame([], SCHEMAS["access_log"])
+    return stored_table(spark, f"{work}/hits", hits(no_lines).select(*HIT_COLUMNS).schema)
 
 
 # ---------------------------------------------------------------- windowed counts and alerts
 
+def _hits_once(stream: DataFrame) -> DataFrame:
+    return _well_formed(stream).withWatermark("event_time", ALLOWED_DELAY).dropDuplicatesWithinWatermark(["server", "line"])
+
+
 def status_windows(stream: DataFrame) -> DataFrame:
     """Hits per 5-minute event-time window and status, deduplicated within the watermark."""
-    hits = _well_formed(stream).withWatermark("event_time", ALLOWED_DELAY).dropDuplicatesWithinWatermark(
-        ["server", "line"]
-    )
-    return hits.groupBy(F.window("event_time", "5 minutes").start.alias("window_start"), "status").agg(
+    return _hits_once(stream).groupBy(F.window("event_time", "5 minutes").alias("window"), "status").agg(
         F.count(F.lit(1)).alias("hits")
     )
 
 
 def error_windows(stream: DataFrame) -> DataFrame:
     """Server errors per server and 1-minute event-time window."""
-    hits = _well_formed(stream).withWatermark("event_time", ALLOWED_DELAY).dropDuplicatesWithinWatermark(
-        ["server", "line"]
-    )
-    errors = hits.where(F.col("status").between(500, 599))
-    return errors.groupBy("server", F.window("event_time", "1 minute").start.alias("window_start")).agg(
+    errors = _hits_once(stream).where(F.col("status").between(500, 599))
+    return errors.groupBy("server", F.window("event_time", "1 minute").alias("window")).agg(
         F.count(F.lit(1)).alias("errors")
     )
 
 
+STATUS_WINDOW = "window_start timestamp, status int, hits long"
+ALERT = "server string, window_start timestamp, errors long"
+
+
+def _write_closed(windows: DataFrame, columns: list[str], path: str, work: str):
+    """Append mode: a window is written once, when the watermark passes its end."""
+    closed = windows.withColumn("window_start", F.col("window.start")).select(*columns)
+    return run_to_completion(
+        closed.writeStream.outputMode("append").format("parquet").option("path", path), f"{work}/checkpoint"
+    )
+
+
 def start_status_windows(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None):
-    """Update mode: every batch logs the windows it changed; a window is final once
-    the watermark passes its end, and open windows are visible meanwhile."""
     counts = status_windows(stream_table(spark, source, "access_log", max_files_per_trigger))
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_log(f"{work}/counts"))
-    return run_to_completion(writer, f"{work}/checkpoint")
+    return _write_closed(counts, ["window_start", "status", "hits"], f"{work}/counts", work)
 
 
 def start_error_alerts(
     spark: SparkSession, source: str, work: str, threshold: int = 5, max_files_per_trigger: int | None = None
 ):
-    alerts = error_windows(stream_table(spark, source, "access_log", max_files_per_trigger))
-    sink = upsert_log(f"{work}/alerts")
+    errors = error_windows(stream_table(spark, source, "access_log", max_files_per_trigger))
+    alerts = errors.where(F.col("errors") >= threshold)
+    return _write_closed(alerts, ["server", "window_start", "errors"], f"{work}/alerts", work)
 
-    def write_alerts(df: DataFrame, batch_id: int) -> None:
-        sink(df.where(F.col("errors") >= threshold), batch_id)
 
-    writer = alerts.writeStream.outputMode("update").foreachBatch(write_alerts)
-    return run_to_completion(writer, f"{work}/checkpoint")
+def read_status_windows(spark: SparkSession, work: str) -> DataFrame:
+    """Closed windows from the sink and those still open from the query's state."""
+    closed = spark.read.schema(STATUS_WINDOW).parquet(f"{work}/counts")
+    still_open = open_groups(spark, f"{work}/checkpoint").select(
+        F.col("key.window.start").alias("window_start"), "key.status", F.col("value.count").alias("hits")
+    )
+    return closed.unionByName(still_open)
+
+
+def read_error_alerts(spark: SparkSession, work: str, threshold: int = 5) -> DataFrame:
+    """Alerts of closed windows from the sink, and of windows still open from the query's state."""
+    closed = spark.read.schema(ALERT).parquet(f"{work}/alerts")
+    still_open = open_groups(spark, f"{work}/checkpoint").select(
+        "key.server", F.col("key.window.start").alias("window_start"), F.col("value.count").alias("errors")
+    )
+    return closed.unionByName(still_open.where(F.col("errors") >= threshold))
 
 
 # ---------------------------------------------------------------- sessions
 
 def session_windows(stream: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    hits = _well_formed(stream).withWatermark("event_time", ALLOWED_DELAY).dropDuplicatesWithinWatermark(
-        ["server", "line"]
-    )
-    s = hits.groupBy("client", F.session_window("event_time", gap).alias("session")).agg(
+    s = _hits_once(stream).groupBy("client", F.session_window("event_time", gap).alias("session")).agg(
         F.count(F.lit(1)).alias("hits"),
         F.sum(F.coalesce("bytes", F.lit(0).cast("long"))).cast("long").alias("bytes"),
         F.min("event_time").alias("session_start"),
@@ -205,13 +219,13 @@ def stream_ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     work = fresh_dir(spark, "stream-status")
     start_status_windows(spark, _source(data_dir), work)
-    return read_latest(spark, f"{work}/counts", ["window_start", "status"])
+    return read_status_windows(spark, work)
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = fresh_dir(spark, "stream-alerts")
     start_error_alerts(spark, _source(data_dir), work)
-    return read_latest(spark, f"{work}/alerts", ["server", "window_start"]).select("server", "window_start", "errors")
+    return read_error_alerts(spark, work)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

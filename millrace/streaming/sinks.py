@@ -43,6 +43,13 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     return latest_by_key(log, keys, ["batch"]).select(*cols)
 
 
+def open_groups(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(key, value) of the groups that a stopped windowed aggregation has not written yet."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    saved = operators.where("operatorName = 'stateStoreSave'").select("operatorId").first()
+    return spark.read.format("statestore").option("operatorId", saved["operatorId"]).load(checkpoint)
+
+
 def run_to_completion(writer, checkpoint: str):
     """Start a query that processes everything available, then stops; wait for it."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -52,12 +52,14 @@ def test_ingest_survives_restart(spark, folder):
 
 def test_replayed_batch_does_not_duplicate(spark, sf001):
     work = tempfile.mkdtemp(prefix="stream-work-")
-    merge = logs.ingest_batch(spark, f"{work}/hits")
+    merge = logs.ingest_batch(spark, f"{work}/hits", f"{work}/quarantine")
     raw = read_table(spark, sf001, "access_log")
     merge(raw, 0)
     merge(raw, 0)
     merge(raw, 1)
     assert logs.read_ingested(spark, work).count() == weblogs.hits(raw).count()
+    rejected = spark.read.parquet(f"{work}/quarantine").where("batch = 0")
+    assert rejected.count() == weblogs.quarantine(raw).count() > 0
 
 
 def test_dedup_counts_deliveries(spark):
@@ -109,7 +111,9 @@ def test_status_windows_within_bounds(spark, sf001):
     from pyspark.sql import functions as F
 
     work = _land_in_two_steps(lambda src, w: logs.start_status_windows(spark, src, w, max_files_per_trigger=1), "access_log", "offset_id")
-    got = {(r.window_start, r.status): r.hits for r in logs.read_latest(spark, f"{work}/counts", ["window_start", "status"]).collect()}
+    rows = logs.read_status_windows(spark, work).collect()
+    got = {(r.window_start, r.status): r.hits for r in rows}
+    assert len(got) == len(rows) > spark.read.parquet(f"{work}/counts").count() > 0
     bounds = _safe_and_all(
         spark, sf001,
         lambda h: h.groupBy(F.window("event_time", "5 minutes").start.alias("ws"), "status").agg(
@@ -126,7 +130,9 @@ def test_error_alerts_within_bounds(spark, sf001):
     from pyspark.sql import functions as F
 
     work = _land_in_two_steps(lambda src, w: logs.start_error_alerts(spark, src, w, max_files_per_trigger=1), "access_log", "offset_id")
-    got = {(r.server, r.window_start) for r in logs.read_latest(spark, f"{work}/alerts", ["server", "window_start"]).collect()}
+    rows = logs.read_error_alerts(spark, work).collect()
+    got = {(r.server, r.window_start) for r in rows}
+    assert len(got) == len(rows)
     bounds = _safe_and_all(
         spark, sf001,
         lambda h: h.where(F.col("status").between(500, 599)).groupBy("server", F.window("event_time", "1 minute").start.alias("ws")).agg(
@@ -139,6 +145,17 @@ def test_error_alerts_within_bounds(spark, sf001):
             assert (r.server, r.ws) not in got
 
 
+def test_a_log_without_errors_raises_no_alert(spark):
+    # Made-up log lines.
+    line = '10.0.0.1 - - [02/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 5 "-" "-"'
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-work-")
+    spark.createDataFrame([(1, "a", None, line)], "offset_id long, server string, received_at timestamp, line string").write.mode(
+        "append"
+    ).parquet(landing)
+    logs.start_error_alerts(spark, landing, work)
+    assert logs.read_error_alerts(spark, work).count() == 0
+
+
 def test_closed_stream_sessions_match_batch_sessions(spark, sf001):
     work = _land_in_two_steps(lambda src, w: logs.start_sessions(spark, src, w, max_files_per_trigger=2), "access_log", "offset_id")
     streamed = spark.read.parquet(f"{work}/sessions").collect()
