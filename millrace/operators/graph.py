@@ -2,9 +2,9 @@
 
 Each round is a join of the current node state with the edge list followed
 by an aggregation on the receiving node; only scalars (changed-node counts,
-dangling mass, largest change) come back to Spark's driver. State is written to
-the shared checkpoint folder every ``checkpoint_every`` rounds so the plan
-does not grow with the number of rounds.
+dangling mass, largest change) come back to Spark's driver. Each round's state is written to
+the shared checkpoint folder, so the plan does not grow with the number of
+rounds and no cached table is left behind.
 """
 
 from __future__ import annotations
@@ -91,7 +91,6 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-9,
     max_rounds: int = 10_000,
-    checkpoint_every: int = 5,
     broadcast_nodes: int = 2_000_000,
 ) -> DataFrame:
     """(id, rank) solving r = (1-d)/N + d * (in-flow + D/N), D the dangling mass.
@@ -114,7 +113,7 @@ def pagerank(
     # With a node table of checked, bounded size, ship it to the edges instead
     # of shuffling the (larger) edge table every round.
     small = n <= broadcast_nodes
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         ranks = F.broadcast(state) if small else state
         inflow = (
             weighted.join(ranks, F.col("id") == F.col("src"))
@@ -127,12 +126,11 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        new = cut(new) if (i + 1) % checkpoint_every == 0 else new.persist()
+        new = cut(new)
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dmass"),
         ).first()
-        state.unpersist()
         state = new.drop("_old")
         dangling_mass = stats["dmass"] or 0.0
         if stats["change"] is None or stats["change"] <= tolerance:
@@ -141,7 +139,7 @@ def pagerank(
 
 
 def label_propagation(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 10, checkpoint_every: int = 2
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = 10
 ) -> DataFrame:
     """(id, label): synchronous label propagation on the undirected graph.
 
@@ -152,7 +150,7 @@ def label_propagation(
     """
     adj = cut(undirected(edges).unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"))))
     labels = cut(nodes.select("id", F.col("id").alias("label")))
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         votes = (
             adj.join(labels, F.col("src") == F.col("id"))
             .groupBy(F.col("dst").alias("id"), F.col("label"))
@@ -164,7 +162,7 @@ def label_propagation(
         joined = labels.join(best, "id", "left").select(
             "id", F.coalesce("new", "label").alias("label"), (F.col("new").isNotNull() & (F.col("new") != F.col("label"))).alias("_chg")
         )
-        joined = cut(joined) if (i + 1) % checkpoint_every == 0 else joined.persist()
+        joined = cut(joined)
         changed = not joined.where("_chg").isEmpty()
         labels = joined.drop("_chg")
         if not changed:

@@ -19,10 +19,11 @@ by the time span divided by the chunk length, not by the number of events.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.lineage import cut
+
 _MICROS = 1_000_000
 
 
@@ -45,9 +46,9 @@ def assign_sessions(
         "_inner_start",
         F.max(F.when(F.col("_prev").isNotNull() & (F.col("_t") - F.col("_prev") > gap), F.col("_t"))).over(running),
     )
-    # Both the chunk summaries and the final join read these rows; keep them
+    # Both the chunk summaries and the final join read these rows; store them
     # so the input (and its dedup shuffle) is computed once.
-    e = e.persist(StorageLevel.MEMORY_AND_DISK)
+    e = cut(e)
     chunks = e.groupBy(key, "_chunk").agg(
         F.min("_t").alias("_first"),
         F.max("_t").alias("_last"),

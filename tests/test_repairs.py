@@ -8,6 +8,7 @@ from millrace.functions.weather import RECORD_PATTERN
 from millrace.functions.weblog import matches_combined_format
 from millrace.operators.graph import connected_components, label_propagation, pagerank
 from millrace.operators.neighbours import nearest
+from millrace.plans import weblogs
 
 
 def edges_of(spark, pairs):
@@ -46,3 +47,11 @@ def test_a_line_break_at_the_end_is_malformed(spark):
     rows = spark.createDataFrame([(i, line + e, record + e) for i, e in enumerate(ends)], "i int, line string, record string")
     found = rows.select(matches_combined_format(F.col("line")), F.col("record").rlike(RECORD_PATTERN)).collect()
     assert [tuple(r) for r in found] == [(True, True)] + [(False, False)] * 3
+
+
+def test_iterative_jobs_leave_no_cached_table(spark, sf0001):
+    spark.catalog.clearCache()
+    nodes, edges = edges_of(spark, [(1, 2), (2, 3), (3, 1), (4, 1)])
+    for result in (pagerank(nodes, edges), connected_components(nodes, edges), label_propagation(nodes, edges), weblogs.sessionize_clients(spark, sf0001)):
+        assert result.count() > 0
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
