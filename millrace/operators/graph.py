@@ -2,9 +2,9 @@
 
 Each round is a join of the current node state with the edge list followed
 by an aggregation on the receiving node; only scalars (changed-node counts,
-dangling mass, largest change) come back to Spark's driver. Each round's state is written to
-the shared checkpoint folder, so the plan does not grow with the number of
-rounds and no cached table is left behind.
+dangling mass, largest change) come back to Spark's driver. State is written to the
+shared checkpoint folder every few rounds, so the plan does not grow with the
+number of rounds, and no cached table is left behind.
 """
 
 from __future__ import annotations
@@ -91,6 +91,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-9,
     max_rounds: int = 10_000,
+    checkpoint_every: int = 5,
     broadcast_nodes: int = 2_000_000,
 ) -> DataFrame:
     """(id, rank) solving r = (1-d)/N + d * (in-flow + D/N), D the dangling mass.
@@ -113,7 +114,8 @@ def pagerank(
     # With a node table of checked, bounded size, ship it to the edges instead
     # of shuffling the (larger) edge table every round.
     small = n <= broadcast_nodes
-    for _ in range(max_rounds):
+    held = state
+    for i in range(max_rounds):
         ranks = F.broadcast(state) if small else state
         inflow = (
             weighted.join(ranks, F.col("id") == F.col("src"))
@@ -126,16 +128,19 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        new = cut(new)
+        new = cut(new) if (i + 1) % checkpoint_every == 0 else new.persist()
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dmass"),
         ).first()
-        state = new.drop("_old")
+        held.unpersist()
+        held, state = new, new.drop("_old")
         dangling_mass = stats["dmass"] or 0.0
         if stats["change"] is None or stats["change"] <= tolerance:
             break
-    return state.select("id", "rank")
+    ranks = cut(state.select("id", "rank"))
+    held.unpersist()
+    return ranks
 
 
 def label_propagation(
