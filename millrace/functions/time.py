@@ -39,6 +39,12 @@ def utc_month_start(ts: Column | str) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
+def clock_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without zone, as a clock shows them."""
+    seconds = F.unix_date(ts.cast("date")).cast("long") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return seconds * MICROS_PER_SECOND + (F.date_part(F.lit("SECOND"), ts) * MICROS_PER_SECOND).cast("long")
+
+
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Signed difference in seconds (fractional) between two timestamps."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(MICROS_PER_SECOND))

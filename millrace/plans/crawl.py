@@ -10,16 +10,16 @@ per source without any extra shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.urls import url_host, without_fragment
-from millrace.operators import graph
+from millrace.operators import graph, versioned
 from millrace.operators.latest import latest_by_key, merge_latest
 from millrace.operators.lineage import cut
 from millrace.operators.topk import top_k
 from millrace.session import fresh_dir
-from millrace.sources import read_table
+from millrace.sources import read_table, stored_table
 
 CRAWL_ORDER = ["fetched_at", "fetch_id"]
 PAGE_COLUMNS = ["url", "fetch_id", "fetched_at", "http_status", "content_type", "title", "outlinks", "fetches"]
@@ -142,8 +142,6 @@ def upsert_page_table(spark: SparkSession, path: str, batch: DataFrame) -> int:
     The fetch ids merged so far are kept beside the pages (``path/seen``,
     versioned the same way), so re-applying a batch changes nothing.
     """
-    from millrace.operators import versioned
-
     v = versioned.latest_version(spark, f"{path}/pages")
     if v is None:
         pages, seen = current_fetches(batch.dropDuplicates(["fetch_id"])), batch.select("fetch_id").distinct()
@@ -158,12 +156,57 @@ def upsert_page_table(spark: SparkSession, path: str, batch: DataFrame) -> int:
     return nxt
 
 
+# ---------------------------------------------------------------- status history
+
+def counted_fetches(fetches: DataFrame) -> DataFrame:
+    """One fetch per url and time: the one with the largest id."""
+    latest = latest_by_key(fetches.select("url", "fetched_at", "fetch_id", "http_status"), ["url", "fetched_at"], ["fetch_id"])
+    return latest.select("url", "fetched_at", "fetch_id", "http_status")
+
+
+def status_periods(counted: DataFrame) -> DataFrame:
+    """Longest runs of fetches of a url with the same status; null is a status like any other."""
+    by_time = Window.partitionBy("url").orderBy("fetched_at")
+    before = F.lag(F.struct("http_status")).over(by_time)
+    begins = before.isNull() | ~before["http_status"].eqNullSafe(F.col("http_status"))
+    runs = counted.withColumn("_begins", begins).withColumn("_run", F.count_if("_begins").over(by_time))
+    periods = runs.groupBy("url", "_run").agg(
+        F.min("fetched_at").alias("valid_from"), F.first("http_status").alias("http_status"), F.count(F.lit(1)).alias("fetches")
+    )
+    ends = F.lead("valid_from").over(Window.partitionBy("url").orderBy("valid_from"))
+    return periods.select("url", "valid_from", ends.alias("valid_to"), "http_status", "fetches")
+
+
+def upsert_status_history(spark: SparkSession, path: str, batch: DataFrame) -> str:
+    """Merge a batch of fetches, late ones included, into the history at ``path``.
+
+    A late fetch can split a period, so the counted fetches are kept beside the
+    periods, both as numbered versions. The order of batches makes no difference and
+    re-applying one changes nothing. Returns the folder of the new periods.
+    """
+    version = versioned.upsert(
+        spark, f"{path}/fetches", batch, counted_fetches, lambda known, new: counted_fetches(
+            known.unionByName(new.select(*known.columns))
+        )
+    )
+    periods = f"{path}/periods/version={version}"
+    status_periods(spark.read.parquet(f"{path}/fetches/version={version}")).write.parquet(periods)
+    return periods
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def latest_crawl_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_fetches(_crawl(spark, data_dir))
 
 
+def url_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all fetches into a fresh history table and return its periods."""
+    crawl = _crawl(spark, data_dir)
+    periods = upsert_status_history(spark, fresh_dir(spark, "status-history"), crawl)
+    return stored_table(spark, periods, status_periods(counted_fetches(crawl)).schema)
+
+
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return _edges(spark, data_dir)
 

@@ -58,3 +58,18 @@ SELECT url, fetched_at FROM cur WHERE http_status = 200
   AND url NOT IN (SELECT split_part(t, '#', 1) FROM (SELECT url AS s, unnest(outlinks) AS t FROM cur WHERE http_status = 200)
                   WHERE split_part(t, '#', 1) <> s)
 """
+
+URL_STATUS_HISTORY_SQL = """
+WITH counted AS (
+  SELECT url, fetched_at, http_status FROM crawl_pages
+  QUALIFY row_number() OVER (PARTITION BY url, fetched_at ORDER BY fetch_id DESC) = 1
+), runs AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at)
+            - row_number() OVER (PARTITION BY url, http_status ORDER BY fetched_at) AS run
+  FROM counted
+), periods AS (
+  SELECT url, min(fetched_at) AS valid_from, http_status, count(*) AS fetches FROM runs GROUP BY url, http_status, run
+)
+SELECT url, valid_from, lead(valid_from) OVER (PARTITION BY url ORDER BY valid_from) AS valid_to, http_status, fetches
+FROM periods
+"""

@@ -131,6 +131,11 @@ def _vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("vec", array_to_vector("features"))
 
 
+def _require_converged(iterations: int, limit: int, what: str) -> None:
+    if iterations >= limit:
+        raise RuntimeError(f"{what} has not converged within {limit} iterations")
+
+
 def kmeans_assign(samples: DataFrame, k: int = 6, seeds=(1, 2, 3), centers_path: str | None = None) -> DataFrame:
     """Converged k-means (Lloyd iterations to a fixed point) with k-means|| starts.
 
@@ -142,7 +147,8 @@ def kmeans_assign(samples: DataFrame, k: int = 6, seeds=(1, 2, 3), centers_path:
     data = _vectors(valid(samples)).select("sample_id", "vec").persist()
     best = None
     for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="vec", predictionCol="cluster").fit(data)
+        model = KMeans(k=k, seed=seed, maxIter=1000, tol=1e-12, featuresCol="vec", predictionCol="cluster").fit(data)
+        _require_converged(model.summary.numIter, model.getMaxIter(), "k-means")
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)
@@ -186,8 +192,9 @@ def logistic_scores(samples: DataFrame, model_path: str | None = None, folds: in
 
     data = _vectors(valid(samples)).persist()
     train = data.where(F.col("label").isin(0, 1)).withColumn("label_d", F.col("label").cast("double"))
-    lr = LogisticRegression(featuresCol="vec", labelCol="label_d", maxIter=50, regParam=0.0)
+    lr = LogisticRegression(featuresCol="vec", labelCol="label_d", maxIter=500, regParam=0.0)
     model = lr.fit(train)
+    _require_converged(model.summary.totalIterations, lr.getMaxIter(), "logistic regression")
     if model_path:
         model.write().overwrite().save(model_path)
     acc = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction", metricName="accuracy")

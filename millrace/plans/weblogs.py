@@ -125,6 +125,21 @@ def unique_clients_per_day(h: DataFrame) -> DataFrame:
     )
 
 
+def retention_by_cohort(deliveries: DataFrame) -> DataFrame:
+    """Share of the clients first seen on a day that have hits again so many days later.
+
+    Takes deliveries rather than hits: a repeated line adds no client and no day. Each
+    client is reduced to its distinct days before its first day is sought.
+    """
+    days = deliveries.select("client", utc_date("event_time").alias("day")).distinct()
+    cohorts = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("client")))
+    counts = cohorts.groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_after")).agg(
+        F.count(F.lit(1)).alias("clients")
+    )
+    size = F.max(F.when(F.col("days_after") == 0, F.col("clients"))).over(Window.partitionBy("cohort_day"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("clients") / F.col("cohort_size"))
+
+
 def approx_unique_clients_per_day(h: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate per day; mergeable, so partial per task."""
     return h.groupBy(utc_date("event_time").alias("day")).agg(
@@ -398,6 +413,10 @@ def daily_unique_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_clients_per_day(_hits(spark, data_dir))
 
 
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention_by_cohort(well_formed_deliveries(read_table(spark, data_dir, "access_log")))
+
+
 def daily_unique_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_unique_clients_per_day(_hits(spark, data_dir))
 

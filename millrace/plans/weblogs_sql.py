@@ -160,3 +160,12 @@ SELECT server, client, "user", event_time, method, target, path, protocol, statu
        referer, agent, received_at, offset_id
 FROM hits WHERE event_time IS NOT NULL
 """
+
+CLIENT_RETENTION_SQL = HITS_SQL + """
+, days AS (SELECT DISTINCT client, CAST(event_time AS DATE) AS day FROM hits WHERE event_time IS NOT NULL),
+cohorts AS (SELECT client, day, min(day) OVER (PARTITION BY client) AS cohort_day FROM days),
+sizes AS (SELECT cohort_day, count(DISTINCT client) AS cohort_size FROM cohorts GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_after, count(*) AS clients, cohort_size,
+       count(*) / cohort_size AS share
+FROM cohorts JOIN sizes USING (cohort_day) GROUP BY cohort_day, day, cohort_size
+"""

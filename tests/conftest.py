@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "access_log", "text_lines", "crawl_pages", "movies", "ratings", "weather_obs",
     "follows", "baskets", "samples", "ip_blocks",
+    "events", "lineitem", "orders", "customer", "nation", "region",
 ]
 
 

@@ -13,6 +13,7 @@ from tests.conftest import assert_same_rows, data_root, duck
 
 CRAWL_CASES = [
     ("latest_crawl_per_url", crawl_sql.LATEST_CRAWL_PER_URL_SQL),
+    ("url_status_history", crawl_sql.URL_STATUS_HISTORY_SQL),
     ("link_edges", crawl_sql.LINK_EDGES_SQL),
     ("reverse_links", crawl_sql.REVERSE_LINKS_SQL),
     ("top_linked_pages", crawl_sql.TOP_LINKED_PAGES_SQL),

@@ -15,6 +15,7 @@ CASES = [
     ("hourly_traffic", sql.HOURLY_TRAFFIC_SQL),
     ("error_rate_by_path", sql.ERROR_RATE_BY_PATH_SQL),
     ("daily_unique_clients", sql.DAILY_UNIQUE_CLIENTS_SQL),
+    ("client_retention", sql.CLIENT_RETENTION_SQL),
     ("sessionize_clients", sql.SESSIONIZE_CLIENTS_SQL),
     ("traffic_by_country", sql.TRAFFIC_BY_COUNTRY_SQL),
     ("top_referrer_hosts", sql.TOP_REFERRER_HOSTS_SQL),
