@@ -2,10 +2,10 @@
 
 Records are ordered by a hash of their text, so equal texts are neighbours. Keys
 sampled in proportion to size give quantile boundaries, and the records between
-two of them are one range. The sizes of all ranges are then measured; a range
-that is larger than a shard may be is subdivided, and ranges are dealt to shards,
-largest first, each to the emptiest. Equal texts share a shard unless they are more
-than one shard can hold.
+two of them are one range. The sizes of all ranges are then measured; in a range
+that is too large, every large text gets a range of its own. Ranges are dealt to
+shards, largest first, each to the emptiest. Equal texts share a shard unless they
+are more than one shard can hold; only such a text is spread by its ids.
 """
 
 from __future__ import annotations
@@ -34,6 +34,19 @@ def splitters(records: DataFrame, total: int, ranges: int) -> list[int]:
     return sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}) if keys else []
 
 
+def large_texts(ranged: DataFrame, total: int, shards: int) -> dict[int, int]:
+    """Bytes of every key that fills a range by itself, from the ranges over half a shard.
+
+    There are at most as many as there should be ranges.
+    """
+    sizes = ranged.groupBy("range").agg(F.sum("size").alias("bytes"))
+    full = [r["range"] for r in sizes.where(F.col("bytes") > total / (2 * shards)).collect()]
+    if not full:
+        return {}
+    keys = ranged.where(F.col("range").isin(full)).groupBy("key").agg(F.sum("size").alias("bytes"))
+    return {r["key"]: r["bytes"] for r in keys.where(F.col("bytes") >= total / (shards * RANGES_PER_SHARD)).collect()}
+
+
 def range_of(bounds: list[int]) -> Column:
     """Number of bounds up to the key, found in a coarse and then a fine list."""
     if not bounds:
@@ -76,13 +89,15 @@ def sharded(documents: DataFrame, shards: int, id_col: str = "doc_id", text_col:
         "shard-records",
     )
     total = records.agg(F.sum("size")).first()[0] or 0
-    ranged = records.withColumn("range", range_of(splitters(records, total, shards * RANGES_PER_SHARD)))
-    measured = ranged.groupBy("range").agg(F.sum("size").alias("bytes")).collect()
+    bounds = splitters(records, total, shards * RANGES_PER_SHARD)
+    large = large_texts(records.withColumn("range", range_of(bounds)), total, shards)
+    bounds = sorted({*bounds, *large, *(key + 1 for key in large)})
+    ranged = records.withColumn("range", range_of(bounds))
     # Parts of half a shard still leave room to level out the others.
-    parts = {r["range"]: -(-2 * r["bytes"] * shards // total) for r in measured if r["bytes"] * shards > 0.9 * total}
+    parts = {key: -(-2 * size * shards // total) for key, size in large.items() if size * shards > total}
     count = F.lit(1)
-    for name, n in parts.items():
-        count = F.when(F.col("range") == name, n).otherwise(count)
+    for key, n in parts.items():
+        count = F.when(F.col("key") == key, n).otherwise(count)
     placed = ranged.withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), count).cast("int"))
     sizes = placed.groupBy("range", "part").agg(F.sum("size"), F.count(F.lit(1))).collect()
     spark = documents.sparkSession

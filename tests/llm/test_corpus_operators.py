@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -125,6 +126,19 @@ def test_shards_are_even_and_gapless(documents, nothing):
     assert sharded(nothing, 3).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    # Of 4 shards the first text fills 1.2 and the second 0.95.
+    copies = {"a" * 992: 1200, "b" * 992: 950} | {f"{i:03}" * 164: 6 for i in range(617)}
+    rows = [(t,) for t, n in copies.items() for _ in range(n)]
+    table = spark.createDataFrame(rows, "text string").withColumn("doc_id", F.monotonically_increasing_id())
+    found = sharded(table, 4).toPandas()
+    assert len(found) == len(rows)
+    used = found.groupby("text_crc32")["shard"].nunique()
+    assert sorted(used)[-2:] == [1, used[zlib.crc32(b"a" * 992)]] and used.max() > 1
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(sizes) == 4 and sizes.max() < 1.05 * sizes.min()
+
+
 def test_personal_data_by_form_and_context(spark, nothing):
     rows = [(i, f"No {i}: please call me on +1 ({100 + i}) 555-{1000 + i} soon") for i in range(20)]
     rows += [(50, "é call me on 555 0199 22 today"), (51, "a@b.com_x@y.z 1.2.3.256 0.0.0.255, 4111 1111 1111 1111"), (52, None), (53, "1" * 5000)]
