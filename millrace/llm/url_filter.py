@@ -2,8 +2,9 @@
 
 A list of host and path rules decides the urls it covers. Those verdicts are labels:
 FP-growth mines which combinations of url tokens go with a verdict, and rules with
-enough support and confidence judge the urls that the list leaves open. Mined
-rules are looked up by one of their tokens. Everything is DataFrame functions.
+enough support and confidence judge the urls that the list leaves open. All tokens
+of a url count, however long it is. Mined rules are looked up by one of their tokens.
+Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from millrace.llm.storage import saved, table
 LISTED = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.9
-TOKENS = 12
 
 
 def host_of(url: Column) -> Column:
@@ -51,32 +51,55 @@ def listed_rule(host: Column, path: Column, rules: list[str]) -> Column:
 
 
 def tokens_of(host: Column, path: Column) -> Column:
-    """Distinct parts of host and path, digits as 0: at most ``TOKENS``, the host's last and the path's first ones."""
+    """Distinct parts of host and path, digits as 0."""
     plain = lambda text: F.regexp_replace(text, "[0-9]+", "0")
-    host_parts = F.transform(F.slice(F.reverse(F.split(plain(host), r"\.")), 1, TOKENS // 2), lambda t: F.concat(F.lit("host:"), t))
-    path_parts = F.transform(F.slice(F.split(plain(path), "[/._-]+"), 1, TOKENS // 2), lambda t: F.concat(F.lit("path:"), t))
+    host_parts = F.transform(F.split(plain(host), r"\."), lambda t: F.concat(F.lit("host:"), t))
+    path_parts = F.transform(F.split(plain(path), "[/._-]+"), lambda t: F.concat(F.lit("path:"), t))
     return F.array_distinct(F.filter(F.concat(host_parts, path_parts), lambda t: ~F.endswith(t, F.lit(":"))))
 
 
-def mined_rules(labelled: DataFrame) -> list[tuple[list[str], str, float, float]]:
-    """(tokens, verdict, confidence, support) from (tokens, verdict).
+def renamed(tokens: Column, names: dict[str, str]) -> Column:
+    """The distinct names of the tokens that have one."""
+    if not names:
+        return F.expr("CAST(array() AS array<string>)")
+    known = F.create_map(*[F.lit(x) for item in names.items() for x in item])
+    return F.array_distinct(F.filter(F.transform(tokens, lambda t: F.try_element_at(known, t)), lambda t: t.isNotNull()))
 
-    At most ``2 ** TOKENS / MIN_SUPPORT`` combinations can have the support,
-    whatever the number of urls. A rule goes if fewer of its tokens already give the
-    same verdict.
+
+def mined_rules(labelled: DataFrame) -> tuple[dict[str, str], list[tuple[list[str], str, float, float]]]:
+    """Names of tokens, and rules on these names as (tokens, verdict, confidence, support), from (tokens, verdict).
+
+    A rule goes if fewer of its tokens already give the same verdict. So three kinds
+    of tokens needn't be combined: those without the support, those that always have
+    one verdict and are rules by themselves, and those that always stand together,
+    which share a name. At most the tokens of a url over ``MIN_SUPPORT`` have the
+    support, whatever the number of urls.
     """
+    total = labelled.count()
+    place = F.xxhash64("tokens").cast("decimal(20,0)")
+    each = labelled.select(F.explode("tokens").alias("token"), "verdict", place.alias("place")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("place").alias("places"), F.min("verdict").alias("least"), F.max("verdict").alias("most")
+    )
+    names: dict[str, str] = {}
+    kept: list[tuple[list[str], str, float, float]] = []
+    first: dict[tuple, str] = {}
+    for row in sorted(each.where(F.col("n") >= MIN_SUPPORT * total).collect()):
+        name = names[row["token"]] = first.setdefault((row["n"], row["places"]), row["token"])
+        if row["least"] == row["most"] and name == row["token"]:
+            kept.append(([name], row["least"], 1.0, row["n"] / total))
+    alone = {tokens[0] for tokens, _, _, _ in kept}
+    mixed = renamed(F.col("tokens"), {token: name for token, name in names.items() if name not in alone})
     verdict = F.concat(F.lit("verdict:"), "verdict")
-    baskets = labelled.select(F.array_append("tokens", verdict).alias("items"))
+    baskets = labelled.select(F.array_append(mixed, verdict).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets)
     rules = model.associationRules.where(F.startswith(F.get("consequent", F.lit(0)), F.lit("verdict:"))).where(
         ~F.exists("antecedent", lambda t: F.startswith(t, F.lit("verdict:")))
     )
-    kept: list[tuple[list[str], str, float, float]] = []
     for row in sorted(rules.collect(), key=lambda r: (len(r["antecedent"]), sorted(r["antecedent"]))):
         meant = row["consequent"][0].removeprefix("verdict:")
         if not any(v == meant and set(t) <= set(row["antecedent"]) for t, v, _, _ in kept):
             kept.append((sorted(row["antecedent"]), meant, row["confidence"], row["support"]))
-    return kept
+    return names, kept
 
 
 def judged_by(tokens: Column, rules: list[tuple[list[str], str, float, float]], default: str) -> Column:
@@ -112,9 +135,10 @@ def filtered_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_i
         "url-tokens",
     )
     labelled = seen.where("rule IS NOT NULL").select("tokens", F.try_element_at(known, F.col("rule")).alias("verdict"))
-    mined = mined_rules(labelled)
+    names, mined = mined_rules(labelled)
+    named = seen.withColumn("tokens", renamed(F.col("tokens"), names))
     verdict = F.coalesce(F.try_element_at(known, F.col("rule")), judged_by(F.col("tokens"), mined, default))
-    return seen.select("id", "host", "path", "rule", verdict.alias("verdict"))
+    return named.select("id", "host", "path", "rule", verdict.alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

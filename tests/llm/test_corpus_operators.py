@@ -164,6 +164,15 @@ def test_urls_follow_listed_and_mined_rules(spark):
     assert filtered_urls(pages.limit(0), rules).count() == 0
 
 
+def test_all_tokens_of_a_url_count(spark):
+    deep = "/news/world/europe/berlin/city/centre/a/b/c/d/e/f/g/h/i/j/k/l/m/n/o/p/q/r/s/t/u/v/w/x/y/z/"
+    urls = [f"http://{host}{deep}{word}" for host, word in [("a.net", "cheap-pills"), ("b.org", "concert")] * 20]
+    urls += [f"http://c.com{deep}cheap-pills", f"http://c.com{deep}concert", "http://c.com/pills", "http://net.1.2.3.4.5.6.c.com/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r["id"]: r["verdict"] for r in filtered_urls(pages, {"net/": "block", "org/": "allow"}, default="none").collect()}
+    assert [found[i] for i in range(40, 44)] == ["block", "allow", "block", "block"]
+
+
 def test_largest_inner_products(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(900, 8)).round(2)
