@@ -1,8 +1,9 @@
 """Main text of web pages by a consensus of each host's pages.
 
 Pages of a host share templates. Every page scores its containers by the text they
-hold outside of links and votes for the path of the best one, a path being the tags
-and classes from the root without digits. Spark counts the votes of each host, and all
+hold outside of links. It votes for the path of the best one or, without an
+``article`` or ``main`` element, of the one above that also holds the title, lead and
+other text beside it. A path is the tags and classes from the root without digits. Spark counts the votes of each host, and all
 its pages are then read along the path that won, so a page with little text of its
 own is read like its neighbours.
 """
@@ -47,6 +48,8 @@ ASIDE_WORDS = set(
     "comment comments reply replies respond disqus discussion share sharing social related recommended newsletter subscribe "
     "subscription login signup search pagination pager toolbar copyright complementary contentinfo".split()
 )
+#: Elements that hold the whole article.
+WHOLE_TAGS = {"article", "main"}
 #: ``article-header`` heads the article itself, and ``with-sidebar`` stands beside one.
 OWN_HEADER = {"article", "entry", "post", "story", "content"}
 BESIDE = {"with", "has", "no"}
@@ -60,6 +63,7 @@ class Node:
     parent: int
     path: str
     aside: bool
+    only_links: bool = False
 
 
 def is_aside(tag: str, words: set[str], forms: bool) -> bool:
@@ -115,50 +119,77 @@ def parsed(page: str, forms: bool = False) -> tuple[list[Node], list[tuple[int,
     return nodes, pieces
 
 
-def best_container(nodes: list[Node], pieces: list[tuple[int, str, bool]]) -> int:
+def own_text(nodes: list[Node], pieces: list[tuple[int, str, bool]]) -> list[int]:
+    """Characters outside links that stand directly in each container and aren't set aside."""
+    own = [0] * len(nodes)
+    for node, text, link in pieces:
+        if not link and not nodes[node].aside:
+            own[node] += len(text.strip())
+    return own
+
+
+def best_container(nodes: list[Node], own: list[int]) -> int:
     """The container with the most text of its own; half of it counts for the next one above, and so on.
 
     All text of an article counts for its ``article`` or ``main`` element. 0 if there is no text.
     """
-    own = [0.0] * len(nodes)
-    for node, text, link in pieces:
-        if not link and not nodes[node].aside:
-            own[node] += len(text.strip())
     score = [0.0] * len(nodes)
     for node, size in enumerate(own):
         share = size
         while node > 0 and size:
-            score[node] += 1.5 * size if nodes[node].tag in ("article", "main") else share
+            score[node] += 1.5 * size if nodes[node].tag in WHOLE_TAGS else share
             share /= 2
             node = nodes[node].parent
     return max(range(len(nodes)), key=lambda n: (score[n], -n)) if any(score) else 0
 
 
+def whole_container(nodes: list[Node], own: list[int], best: int) -> int:
+    """``best`` if it is an article element, else the lowest container from it upwards that holds all text.
+
+    Containers beside ``best`` with nothing but links are marked, as they are menus.
+    """
+    held = own[:]
+    for i in range(len(nodes) - 1, 0, -1):
+        held[nodes[i].parent] += held[i]
+    article = [False] * len(nodes)
+    for i, node in enumerate(nodes):
+        article[i] = i == best or node.tag in WHOLE_TAGS or (i > 0 and article[node.parent])
+        node.only_links = i > 0 and not article[i] and not held[i] and held[node.parent] > 0
+    while nodes[best].tag not in WHOLE_TAGS and held[best] < held[0]:
+        best = nodes[best].parent
+    return best
+
+
 def text_along(nodes: list[Node], pieces: list[tuple[int, str, bool]], path: str) -> str | None:
-    """Text of all containers on ``path`` without what is set aside in them; None if there is no such container."""
+    """Text of all containers on ``path`` without menus and what is set aside in them; None if there is no such container."""
     inside = [False] * len(nodes)
     for i, node in enumerate(nodes):
-        inside[i] = (node.path == path or (i > 0 and inside[node.parent])) and not node.aside
+        inside[i] = (node.path == path or (i > 0 and inside[node.parent] and not node.only_links)) and not node.aside
     if not any(inside):
         return None
     return " ".join("".join(text if inside[node] else " " for node, text, _ in pieces).split())
 
 
-def read(page: str | None) -> tuple[list[Node], list[tuple[int, str, bool]], int]:
+def read(page: str | None) -> tuple[list[Node], list[tuple[int, str, bool]], str | None]:
+    """Containers and text of a page, and the path of its article; None if no container has text."""
     nodes, pieces = parsed(page or "")
-    best = best_container(nodes, pieces)
+    own = own_text(nodes, pieces)
+    best = best_container(nodes, own)
     if not best and page:
         # Some sites wrap the whole page in a form.
         nodes, pieces = parsed(page, forms=True)
-        best = best_container(nodes, pieces)
-    return nodes, pieces, best
+        own = own_text(nodes, pieces)
+        best = best_container(nodes, own)
+    return nodes, pieces, nodes[whole_container(nodes, own, best)].path if best else None
 
 
 def extracted(page: str | None, path: str | None) -> str:
-    """Main text of a page along its host's path, or along its own best one where it lacks that."""
+    """Main text of a page along its host's path, or along its own best one where it lacks that or has an article element below it."""
     nodes, pieces, best = read(page)
-    text = text_along(nodes, pieces, path) if path else None
-    return text or text_along(nodes, pieces, nodes[best].path) or ""
+    best = best or ""
+    closer = best.startswith(f"{path}/") and best.rpartition("/")[2].split(".")[0] in WHOLE_TAGS
+    text = None if path is None or closer else text_along(nodes, pieces, path)
+    return text or text_along(nodes, pieces, best) or ""
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
@@ -169,7 +200,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
             for part in range(0, batch.num_rows, 500):
                 rows = batch.slice(part, 500)
                 found = [read(page.as_py()) for page in rows.column(1)]
-                paths = pa.array([nodes[best].path or None for nodes, _, best in found], pa.string())
+                paths = pa.array([path for _, _, path in found], pa.string())
                 yield pa.RecordBatch.from_arrays([rows.column(0), paths], names=["host", "path"])
 
     votes = pages.select("host", "html").mapInArrow(vote, "host string, path string").where("path IS NOT NULL")

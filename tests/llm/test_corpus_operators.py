@@ -194,3 +194,19 @@ def test_main_text_follows_the_host(spark):
     found = {r["id"]: r["text"] for r in main_text.main_texts(pages).collect()}
     assert found == {1: "Some words of the article & more of them, enough to win. End", 2: found[1], 3: "Hi", 4: ""}
     assert main_text.main_texts(pages.limit(0)).count() == 0
+
+
+def test_main_text_has_title_and_lead(spark):
+    lead, body = "lead " * 60, "body " * 400
+    inner = f'<h1>Title</h1><div class="intro">{lead}</div><div class="wrap"><div class="text"><p>{body}</p></div></div>'
+    menu = '<div class="topnav"><ul><li><a href="/">Home</a></li></ul></div>'
+    pages = [
+        ("http://a/", f'<html><body>{menu}<div class="page">{inner}</div><footer>End</footer></body></html>'),
+        ("http://b/", f"<html><body>{menu}{inner}</body></html>"),
+        ("http://c/", f"{menu}{inner}"),
+        ("http://d/", f"<body>{menu}{inner}<article>{body * 2}</article></body>"),
+    ]
+    rows = [(i, url, page) for i, (url, page) in enumerate(pages)]
+    found = {r["id"]: r["text"] for r in main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = f"Title {lead}{body}".strip()
+    assert found == {0: whole, 1: whole, 2: whole, 3: (body * 2).strip()}
