@@ -5,7 +5,7 @@ also serve as seeds: the two words before an identifier are a lexical pattern, a
 pattern that mostly stands before known card numbers vouches for an identifier that
 the fixed forms miss. Patterns and identifiers form a graph that is scored in rounds:
 identifiers lend confidence to patterns, confident patterns make further identifiers
-known. Everything is DataFrame functions.
+known, until none is new. Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -27,16 +27,15 @@ FORMS = {
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 #: Identifiers that context may reveal: digits with separators, or a word with an at sign.
 IDENTIFIER = r"(?<![0-9A-Za-z@+])(?:\+?[0-9](?:[\x20().-]{0,2}[0-9]){5,}+(?![0-9A-Za-z@])|[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]++)"
-BEFORE = r"(\S+\s+\S+)\s*$"
-BEFORE_CHARS = 60
+#: The last two words of a text that is read backwards, which takes linear time.
+BEFORE = r"^\s*+(\S++\s++\S++)"
 
 MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.8
-ROUNDS = 5
 
 
-def placed_matches(text: Column, form: str) -> Column:
-    """[(start, end, found, before)] of every match; ``before`` is the end of the text since the match ahead."""
+def placed_matches(text: Column, form: str, context: bool = False) -> Column:
+    """[(start, end, found, before)] of every match; with ``context``, ``before`` has the last two words since the match ahead."""
     found = F.regexp_extract_all(text, F.lit(form), F.lit(0))
     # The pieces between matches give the places: their lengths and those of the matches add up.
     pairs = F.arrays_zip(found.alias("found"), F.slice(F.split(text, form, -1), 1, F.greatest(F.size(found), F.lit(1))).alias("gap"))
@@ -45,7 +44,8 @@ def placed_matches(text: Column, form: str) -> Column:
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["gap"])
         end = (start + F.char_length(pair["found"])).cast("int")
-        item = F.struct(start.cast("int").alias("start"), end.alias("end"), pair["found"].alias("found"), F.right(pair["gap"], F.lit(BEFORE_CHARS)).alias("before"))
+        before = F.reverse(F.regexp_extract(F.reverse(pair["gap"]), BEFORE, 1)) if context else F.lit("")
+        item = F.struct(start.cast("int").alias("start"), end.alias("end"), pair["found"].alias("found"), before.alias("before"))
         return F.struct(end.alias("at"), F.concat(state["done"], F.array(item)).alias("done"))
 
     return F.when(F.size(found) > 0, F.aggregate(pairs, empty, step, lambda s: s["done"]))
@@ -85,7 +85,7 @@ def base_spans(text: Column) -> Column:
 def identifiers(text: Column) -> Column:
     """[(start, end, found, before)] of everything that context might reveal."""
     return F.coalesce(
-        placed_matches(text, IDENTIFIER), F.expr("CAST(array() AS array<struct<start:int,end:int,found:string,before:string>>)")
+        placed_matches(text, IDENTIFIER, context=True), F.expr("CAST(array() AS array<struct<start:int,end:int,found:string,before:string>>)")
     )
 
 
@@ -93,7 +93,7 @@ def revealed(found: DataFrame) -> DataFrame:
     """(_row, more): spans that confident patterns add to (_row, _spans, _identifiers)."""
     each = found.select("_row", "_spans", F.explode("_identifiers").alias("i"))
     overlap = F.filter("_spans", lambda s: (s["start"] < F.col("i.end")) & (s["end"] > F.col("i.start")))
-    context = F.lower(F.regexp_replace(F.regexp_extract(F.col("i.before"), BEFORE, 1), r"[0-9]+|\s+", " "))
+    context = F.lower(F.regexp_replace(F.col("i.before"), r"[0-9]+|\s+", " "))
     seen = saved(
         each.select(
             "_row", F.col("i.start").alias("start"), F.col("i.end").alias("end"), F.xxhash64("i.found").alias("value"),
@@ -103,21 +103,20 @@ def revealed(found: DataFrame) -> DataFrame:
     )
     # The graph: each pattern and identifier once, however many copies of a text there are.
     graph = saved(seen.groupBy("pattern", "value").agg(F.max("kind").alias("seed")), "pattern-graph")
-    known = graph.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind")).distinct()
-    trusted, before = None, -1
-    for _ in range(ROUNDS):
+    known = graph.where("seed IS NOT NULL").groupBy("value").agg(F.min("seed").alias("kind"))
+    # Values are only added and their kinds only fall, so equal sums mean equal sets.
+    state = lambda: tuple(known.agg(F.count(F.lit(1)), F.sum("kind")).first())
+    before, now = None, state()
+    while now != before:
         votes = graph.select("pattern", "value").join(known, "value", "left").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("n"))
         every = votes.groupBy("pattern").agg(F.sum("n").alias("all"), F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("top"))
         trusted = saved(
             every.where((F.col("top.n") >= MIN_SEEDS) & (F.col("top.n") >= MIN_CONFIDENCE * F.col("all"))).select("pattern", F.col("top.kind").alias("means")),
             "trusted-patterns",
         )
-        size = trusted.count()
-        if size == before or size == 0:
-            break
-        before = size
         learnt = graph.join(trusted, "pattern").select("value", F.col("means").alias("kind"))
         known = saved(known.unionByName(learnt).groupBy("value").agg(F.min("kind").alias("kind")), "known-identifiers")
+        before, now = now, state()
     new = seen.where("kind IS NULL").join(trusted, "pattern")
     return new.groupBy("_row").agg(F.collect_list(F.struct("start", F.col("means").alias("kind"), "end")).alias("more"))
 

@@ -152,6 +152,18 @@ def test_personal_data_by_form_and_context(spark, nothing):
     assert without_personal_data(nothing).count() == 0
 
 
+def test_contexts_are_learnt_to_the_end(spark):
+    # Made-up numbers. Each context is trusted only once the one ahead has revealed a number that both have.
+    rows = []
+    for k, name in enumerate("abcdefghi"):
+        seeds = [f"+1 ({100 + k}) 555-{1000 + i}" for i in range(7 if k else 8)]
+        rows += [f"{name * 3} at {n}" for n in [*seeds, *([f"555 0199 {9 + k}"] if k else []), f"555 0199 {10 + k}"]]
+        rows += [f"{name * 3} at 777 0199 {10 + k}"] if k else []
+    rows += [f"call {'w' * 70} +1 (300) 555-{1000 + i}" for i in range(9)] + [f"call {'w' * 70} 555 0100 22"]
+    found = without_personal_data(spark.createDataFrame([(t,) for t in rows], "text string")).collect()
+    assert [r["text"] for r in found if "<PHONE>" not in r["text"]] == []
+
+
 def test_urls_follow_listed_and_mined_rules(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
     urls = ["http://A.example.NET/en/1?x", "https://b.net/es/2", "http://c.org/fr/#y", "http://d.com/es/3", None, "no scheme/en/", "http://net"]
