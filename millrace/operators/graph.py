@@ -138,19 +138,18 @@ def pagerank(
     return state.select("id", "rank")
 
 
-def label_propagation(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 10
-) -> DataFrame:
+def label_propagation(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, label): synchronous label propagation on the undirected graph.
 
     Every round each node takes the label most frequent among its
     neighbours and itself, ties to the smallest label. Its own vote keeps two
     nodes joined only to each other from swapping labels for ever.
-    Stops when no label changes or after ``max_rounds``.
+    Stops when no label changes or an earlier state returns, as larger groups may swap too.
     """
     adj = cut(undirected(edges).unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"))))
     labels = cut(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    seen = set()
+    while True:
         votes = (
             adj.join(labels, F.col("src") == F.col("id"))
             .groupBy(F.col("dst").alias("id"), F.col("label"))
@@ -165,6 +164,7 @@ def label_propagation(
         joined = cut(joined)
         changed = not joined.where("_chg").isEmpty()
         labels = joined.drop("_chg")
-        if not changed:
-            break
-    return labels
+        state = _fingerprint(labels.select(F.col("id").alias("src"), F.col("label").alias("dst")))
+        if not changed or state in seen:
+            return labels
+        seen.add(state)

@@ -179,10 +179,10 @@ def follow_hops_from_source(spark: SparkSession, data_dir: str, source: int = 5)
     return hops.select(F.col("id").alias("user_id"), F.col("hops").cast("int").alias("hops"))
 
 
-def label_propagation_communities(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities by synchronous label propagation: (user_id, community, size)."""
     e = distinct_edges(_follows(spark, data_dir)).select("src", "dst")
-    labels = graph.label_propagation(_nodes(e), e, max_rounds=rounds)
+    labels = graph.label_propagation(_nodes(e), e)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("user_id"), F.col("label").alias("community"), F.col("size").alias("community_size")

@@ -28,6 +28,14 @@ def test_a_pair_is_one_community(spark):
     assert {r["label"] for r in label_propagation(nodes, edges).collect()} == {1}
 
 
+def test_labels_spread_to_the_end(spark):
+    # A chain needs a round for each node; the other graph swaps labels for ever.
+    swapping = [(1, 3), (1, 5), (2, 3), (2, 5), (2, 6), (2, 7), (3, 6), (3, 7), (4, 5), (4, 7), (5, 6), (5, 7)]
+    nodes, edges = edges_of(spark, [(i, i + 1) for i in range(100, 112)] + swapping)
+    found = {r["id"]: r["label"] for r in label_propagation(nodes, edges).collect()}
+    assert {found[i] for i in range(100, 113)} == {100} and len(found) == 20
+
+
 def test_pagerank_of_nothing_is_empty(spark):
     nodes, edges = edges_of(spark, [(1, 2)])
     assert pagerank(nodes.limit(0), edges.limit(0)).count() == 0
