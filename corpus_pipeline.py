@@ -26,14 +26,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once if its row is repeated."""
+    """Keep the document with the smallest id of each group of near duplicates, once if its row is repeated with the same text."""
     groups = saved(near_duplicates(docs), "groups")
     others = groups.where("id != component_id").select(F.col("id").alias("doc_id")).distinct()
     kept = docs.join(others.hint("merge"), "doc_id", "left_anti")
     repeated = groups.groupBy(F.col("id").alias("doc_id")).count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
