@@ -9,7 +9,10 @@ rounds and no cached table is left behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.lineage import cut
@@ -66,17 +69,109 @@ def _pull_smaller(pairs: DataFrame) -> DataFrame:
     return others.unionByName(least.select("src", F.col("least").alias("dst"))).distinct()
 
 
+def reached(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """(id): the nodes of ``sources`` and all that can be reached from them along directed edges (src, dst)."""
+    frontier = found = cut(sources.select("id").distinct())
+    while not frontier.isEmpty():
+        ahead = frontier.join(edges, F.col("id") == F.col("src")).select(F.col("dst").alias("id")).distinct()
+        frontier = cut(ahead.join(found, "id", "left_anti"))
+        found = cut(found.unionByName(frontier))
+    return found
+
+
+def _strong_parts(edges: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Yield strongly connected components (id, component), some each round, with the edges among all other nodes.
+
+    Each round every node takes the smallest id that reaches it as its colour. What
+    reaches that smallest node within the colour is a component. It leaves the
+    graph, as do edges between colours and nodes without a way in or out. Those
+    nodes are components of their own and aren't yielded.
+    """
+    rest = cut(edges.select("src", "dst").where("src != dst").distinct())
+    while True:
+        ends = cut(rest.select(F.col("src").alias("id")).intersect(rest.select(F.col("dst").alias("id"))))
+        rest = cut(
+            rest.join(ends.select(F.col("id").alias("src")), "src", "left_semi").join(ends.select(F.col("id").alias("dst")), "dst", "left_semi")
+        )
+        if rest.isEmpty():
+            return
+        changed = colours = ends.withColumn("colour", F.col("id"))
+        while not changed.isEmpty():
+            offers = changed.join(rest, F.col("id") == F.col("src")).groupBy(F.col("dst").alias("id")).agg(F.min("colour").alias("offer"))
+            changed = cut(colours.join(offers, "id").where("offer < colour").select("id", F.col("offer").alias("colour")))
+            colours = cut(colours.unionByName(changed).groupBy("id").agg(F.min("colour").alias("colour")))
+        within = cut(
+            rest.join(colours.select(F.col("id").alias("src"), "colour"), "src")
+            .join(colours.select(F.col("id").alias("dst"), F.col("colour").alias("other")), "dst")
+            .where("colour = other")
+            .select("src", "dst")
+        )
+        back = within.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        members = reached(back, colours.where("id = colour"))
+        # What leads into a component within its colour belongs to it, so only edges out of it are left to drop.
+        rest = cut(within.join(members.select(F.col("id").alias("src")), "src", "left_anti"))
+        yield cut(members.join(colours, "id").select("id", F.col("colour").alias("component"))), rest
+
+
+def strongly_connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, component): nodes that all reach each other along directed edges, named by the smallest of them."""
+    found = nodes.select("id", F.lit(None).cast(nodes.schema["id"].dataType).alias("component"))
+    for part, _ in _strong_parts(edges):
+        found = found.unionByName(part)
+    return found.groupBy("id").agg(F.min("component").alias("component")).select("id", F.coalesce("component", "id").alias("component"))
+
+
+def largest_strong_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id): the largest set of nodes that all reach each other; of equal ones that with the smallest id.
+
+    Stops as soon as too few nodes are left to form a larger one.
+    """
+    best = best_size = None
+    for part, rest in _strong_parts(edges):
+        sizes = part.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+        if best is not None:
+            sizes = sizes.unionByName(best.groupBy("component").agg(F.count(F.lit(1)).alias("n")))
+            part = part.unionByName(best)
+        name, best_size = sizes.orderBy(F.desc("n"), "component").first()
+        best = part.where(F.col("component") == F.lit(name))
+        if rest.select("src").unionByName(rest.select(F.col("dst").alias("src"))).distinct().count() < best_size:
+            break
+    if best is None or best_size == 1:
+        return nodes.select("id").orderBy("id").limit(1)
+    return best.select("id")
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """(id, core): the largest c for which some set of nodes around ``id`` gives each member c neighbours within it.
+
+    Starts from the number of neighbours. Each round a node takes the largest c for
+    which c of its neighbours have an estimate of at least c, until none changes.
+    Neighbours are counted by estimate first, so a hub's are never gathered.
+    """
+    both = cut(undirected(edges))
+    state = cut(both.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("core")))
+    higher = Window.partitionBy("id").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
+    changed = True
+    while changed:
+        counts = both.join(state, F.col("src") == F.col("id")).groupBy(F.col("dst").alias("id"), "core").agg(F.count(F.lit(1)).alias("n"))
+        found = counts.withColumn("n", F.sum("n").over(higher)).groupBy("id").agg(F.max(F.least("core", "n")).alias("new"))
+        lower = cut(state.join(found, "id").select("id", F.least("core", "new").alias("core"), (F.col("new") < F.col("core")).alias("_changed")))
+        changed = not lower.where("_changed").isEmpty()
+        state = lower.drop("_changed")
+    return state
+
+
 def bfs_hops(
-    nodes: DataFrame, edges: DataFrame, source, max_rounds: int = 100_000, checkpoint_every: int = 3
+    nodes: DataFrame, edges: DataFrame, source, checkpoint_every: int = 3
 ) -> DataFrame:
     """(id, hops): least number of directed edges from ``source`` to every reachable node."""
     spark = edges.sparkSession
     adj = cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     frontier = spark.createDataFrame([(source,)], "id long")
     visited = cut(frontier.select("id", F.lit(0).alias("hops")))
-    for depth in range(1, max_rounds + 1):
-        reached = frontier.join(adj, F.col("id") == F.col("src")).select(F.col("dst").alias("id")).distinct()
-        new = cut(reached.join(visited, "id", "left_anti"))
+    for depth in itertools.count(1):
+        ahead = frontier.join(adj, F.col("id") == F.col("src")).select(F.col("dst").alias("id")).distinct()
+        new = cut(ahead.join(visited, "id", "left_anti"))
         if new.isEmpty():
             break
         visited = visited.unionByName(new.select("id", F.lit(depth).alias("hops")))
@@ -90,7 +185,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_rounds: int = 10_000,
     broadcast_nodes: int = 2_000_000,
 ) -> DataFrame:
     """(id, rank) solving r = (1-d)/N + d * (in-flow + D/N), D the dangling mass.
@@ -113,7 +207,7 @@ def pagerank(
     # With a node table of checked, bounded size, ship it to the edges instead
     # of shuffling the (larger) edge table every round.
     small = n <= broadcast_nodes
-    for _ in range(max_rounds):
+    while True:
         ranks = F.broadcast(state) if small else state
         inflow = (
             weighted.join(ranks, F.col("id") == F.col("src"))

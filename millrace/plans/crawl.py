@@ -46,10 +46,14 @@ def link_graph(current: DataFrame, drop_empty: bool = True) -> DataFrame:
     return e.where(keep)
 
 
-def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Only what links need is read and shuffled.
+def _current_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current fetches with only what links need, so that nothing else is read and shuffled."""
     fetches = _crawl(spark, data_dir).select("url", *CRAWL_ORDER, "http_status", "outlinks")
-    return link_graph(latest_by_key(fetches, ["url"], CRAWL_ORDER))
+    return latest_by_key(fetches, ["url"], CRAWL_ORDER)
+
+
+def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return link_graph(_current_links(spark, data_dir))
 
 
 def sources_per_target(edges: DataFrame) -> DataFrame:
@@ -122,6 +126,23 @@ def page_ranks(current: DataFrame, crawl: DataFrame, damping: float = 0.85, tole
     return ranks.join(nodes, "id").select("url", "rank")
 
 
+def bow_tie(edges: DataFrame, crawl: DataFrame) -> DataFrame:
+    """(url, part) of every crawled url and link target.
+
+    ``core`` is the largest set of urls that all reach each other; ``out`` can be
+    reached from it, ``in`` reaches it, and ``other`` does neither.
+    """
+    e = cut(edges.select(F.col("src_url").alias("src"), F.col("dst_url").alias("dst")))
+    urls = cut(crawl.select(F.col("url").alias("id")).unionByName(e.select(F.col("dst").alias("id"))).distinct())
+    core = cut(graph.largest_strong_component(urls, e))
+    ahead = graph.reached(e, core)
+    behind = graph.reached(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")), core)
+    places = [df.select("id", F.lit(True).alias(name)) for df, name in ((ahead, "ahead"), (behind, "behind"))]
+    both = urls.join(places[0], "id", "left").join(places[1], "id", "left")
+    part = F.when(F.col("ahead") & F.col("behind"), "core").when(F.col("ahead"), "out").when(F.col("behind"), "in").otherwise("other")
+    return both.select(F.col("id").alias("url"), part.alias("part"))
+
+
 # ---------------------------------------------------------------- incremental page table
 
 def upsert_fetches(current: DataFrame, seen_ids: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -226,20 +247,23 @@ def top_linked_pages(spark: SparkSession, data_dir: str, k: int = 25) -> DataFra
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every url; the final ranks are also written to a fresh table."""
     crawl = _crawl(spark, data_dir)
-    ranks = page_ranks(current_fetches(crawl), crawl)
+    ranks = page_ranks(_current_links(spark, data_dir), crawl)
     out = fresh_dir(spark, "pagerank")
     ranks.write.parquet(out)
     return spark.read.parquet(out)
 
 
+def web_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bow_tie(_edges(spark, data_dir), _crawl(spark, data_dir))
+
+
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = current_fetches(_crawl(spark, data_dir))
+    current = _current_links(spark, data_dir)
     return failed_targets(link_graph(current), current)
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    crawl = _crawl(spark, data_dir)
-    return frontier(link_graph(current_fetches(crawl)), crawl)
+    return frontier(_edges(spark, data_dir), _crawl(spark, data_dir))
 
 
 def host_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,8 +271,8 @@ def host_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return host_summary(current_fetches(_crawl(spark, data_dir)))
+    return host_summary(_current_links(spark, data_dir))
 
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orphans(current_fetches(_crawl(spark, data_dir)))
+    return orphans(_current_links(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import graph
+from millrace.operators.lineage import cut
 from millrace.operators.topk import top_k_per_group
 from millrace.sources import read_table
 
@@ -187,3 +188,19 @@ def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFra
     return labels.join(sizes, "label").select(
         F.col("id").alias("user_id"), F.col("label").alias("community"), F.col("size").alias("community_size")
     )
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each account sits in the densely connected core of the graph."""
+    return graph.core_numbers(_follows(spark, data_dir).select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))).select(
+        F.col("id").alias("user_id"), F.col("core").alias("core_number")
+    )
+
+
+def forum_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of forum members who all reach each other by following: (user_id, circle_id, members)."""
+    follows = read_table(spark, data_dir, "forum_follows")
+    edges = cut(follows.select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst")))
+    circles = cut(graph.strongly_connected_components(_nodes(edges), edges))
+    sizes = circles.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    return circles.join(sizes, "component").select(F.col("id").alias("user_id"), F.col("component").alias("circle_id"), "members")

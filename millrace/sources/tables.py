@@ -55,6 +55,16 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("followee_id", T.LongType()),
         T.StructField("followed_at", T.TimestampType()),
     ]),
+    "forum_follows": T.StructType([
+        T.StructField("follower_id", T.LongType()),
+        T.StructField("followee_id", T.LongType()),
+    ]),
+    "article_lines": T.StructType([
+        T.StructField("line_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]),
     "baskets": T.StructType([
         T.StructField("basket_id", T.LongType()),
         T.StructField("store_id", T.IntegerType()),
