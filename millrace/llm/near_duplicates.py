@@ -3,10 +3,12 @@
 Two documents are linked when their sets of word shingles have a Jaccard
 similarity of at least ``percent`` in a hundred. Candidates share a table key.
 Keys are formed by combining every entry of one small collection of minhash
-bands with every entry of another: 8 + 8 bands of 2 minhashes give 64 tables of
-4 minhashes for 32 minhashes in place of 256. A pair at a similarity of 0.85
-shares no table with a probability of 7 in 100,000, and a more similar pair
-with a far smaller one. All candidates are then compared on their full sets.
+bands with every entry of another: 12 + 12 bands of 4 minhashes give 144 tables of
+8 minhashes for 96 minhashes in place of 1,152. A pair at a similarity of 0.85
+shares no table with a probability of 3 in 10,000, and a more similar pair
+with a far smaller one; one at 0.2 shares a table with a probability of 4 in
+10,000. Texts that share a key but hardly any band besides are told apart by their
+bands. All candidates left are then compared on their full sets.
 
 Documents with equal sets are folded into one before any of this, so thousands
 of exact copies cost one comparison. Candidates are compared in families (all
@@ -27,8 +29,10 @@ from millrace.llm.bytescan import U64, mixed, scans, shingle_sets
 from millrace.llm.storage import saved, table
 from millrace.operators.graph import connected_components
 
-BANDS = 8
-ROWS = 2
+BANDS = 12
+ROWS = 4
+#: Equal bands, of 24, that candidates need; a pair at 0.85 has fewer with a probability of 1 in 10,000.
+LIKE_BANDS = 4
 MULTIPLIERS = mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=U64) * U64(0x9E3779B97F4A7C15)) | U64(1)
 BLOCK_DOCUMENTS = 256
 BLOCK_BYTES = 8 << 20
@@ -75,18 +79,31 @@ def sketches(documents: DataFrame, id_col: str, text_col: str, width: int) -> Da
     )
 
 
+def stars(members: DataFrame) -> DataFrame:
+    """(key, src, dst) over (key, id): links everything under a key to the smallest id there."""
+    centres = members.groupBy("key").agg(F.min("id").alias("dst"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return members.join(centres, "key").where("id != dst").select("key", F.col("id").alias("src"), "dst")
+
+
 def candidate_edges(distinct_sets: DataFrame) -> DataFrame:
-    """(src, dst): links each set to the smallest id in every table entry that it shares."""
+    """(src, dst): links that hold together all sets that share a table entry and look alike.
+
+    Under each key the sets are linked to the smallest id. Those that are unlike it by
+    their bands are linked among themselves instead, so none is lost that has a like one.
+    """
     left = distinct_sets.select("id", "bands", F.posexplode(F.slice("bands", 1, BANDS)).alias("i", "l"))
     shared = left.groupBy("i", "l").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    keys = saved(
-        left.join(shared, ["i", "l"]).select(
-            "id", "i", "l", F.posexplode(F.slice("bands", BANDS + 1, BANDS)).alias("j", "r")
-        ).select("id", F.xxhash64("i", "l", "j", "r").alias("key")),
-        "band-keys",
-    )
-    centres = keys.groupBy("key").agg(F.min("id").alias("dst"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return keys.join(centres, "key").where("id != dst").select(F.col("id").alias("src"), "dst").distinct()
+    keys = left.join(shared, ["i", "l"]).select(
+        "id", "i", "l", F.posexplode(F.slice("bands", BANDS + 1, BANDS)).alias("j", "r")
+    ).select("id", F.xxhash64("i", "l", "j", "r").alias("key"))
+    linked = saved(stars(keys), "band-keys")
+    pairs = linked.select("src", "dst").distinct()
+    of_src = distinct_sets.select(F.col("id").alias("src"), F.col("bands").alias("a"))
+    of_dst = distinct_sets.select(F.col("id").alias("dst"), F.col("bands").alias("b"))
+    equal = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x == y), lambda same: same))
+    judged = saved(pairs.join(of_src, "src").join(of_dst, "dst").select("src", "dst", (equal >= LIKE_BANDS).alias("alike")), "band-pairs")
+    others = linked.join(judged.where("NOT alike").drop("alike"), ["src", "dst"]).select("key", F.col("src").alias("id"))
+    return judged.where("alike").select("src", "dst").unionByName(stars(others).select("src", "dst")).distinct()
 
 
 def similar_rows(texts: pa.Array, ids: np.ndarray, side: np.ndarray, width: int, percent: int) -> list[tuple[int, int]]:
