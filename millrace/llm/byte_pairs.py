@@ -168,6 +168,12 @@ class Encoder(dict):
         self[match] = code
         return code
 
+    def forget(self) -> None:
+        """Free what was remembered of words and pairs."""
+        self.clear()
+        self.older = {}
+        self.vocabulary.apart.clear()
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.find(text)))
 
@@ -215,6 +221,8 @@ def encoded(
                 if decode:
                     columns.append(pa.array([encoder.decode(i) for i in ids], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "n_tokens", "ids", "decoded"][: len(columns)])
+        # The Python process goes on to tasks of other kinds.
+        encoder.forget()
 
     schema = "id long, n_tokens long, ids binary" + ", decoded binary" * decode
     return documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string")).mapInArrow(encode, schema)

@@ -81,7 +81,9 @@ def test_repeated_passages_go(documents, nothing):
 def test_token_ids_equal_the_merge_procedure(documents, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.MULTILINGUAL_RANKS)
     ranks = byte_pairs.read_ranks(path)
-    plain = tiktoken.Encoding("plain", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "README.md")) as readme:
+        pattern = re.search(r'PATTERN = r"""(.*?)"""', readme.read())[1]
+    plain = tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     found = {r["id"]: r for r in byte_pairs.encoded(documents, path, decode=True).collect()}
     for i, t in enumerate(texts()):
         assert np.frombuffer(found[i]["ids"], dtype="<u4").tolist() == plain.encode_ordinary(t or "")
