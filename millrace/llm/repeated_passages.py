@@ -1,20 +1,15 @@
-"""Exact removal of repeated passages by a depth-limited radix sort of suffixes.
-
-A passage is a string of ``length`` bytes (100). Suffixes are sorted no deeper
-than that, by digits taken from the most significant end; a suffix leaves as
-soon as it is alone in its group, and groups that are still equal at full depth
-are exactly the repeated passages.
-
-Sorting a suffix from every byte would move many times the input. The sort
-therefore keeps one suffix for each stretch of neighbouring passages, chosen by
-content: a passage belongs to its ``DIGIT``-byte string with the smallest hash,
-so equal passages belong to equal strings wherever they stand.
-
-1. First digit: the chosen string. Stretches with equal strings meet. Where a
-   whole stretch equals an earlier one, all its passages are repeats; where no
-   other stretch has the string, none is.
-2. Full depth: only stretches that share the string but differ elsewhere, at the
-   edges of repeats, are sorted passage by passage.
+"""Exact removal of repeated passages.
+
+A passage is a string of ``length`` bytes (100). Comparing all of them would move
+many times the input, as one begins at every byte. Neighbouring passages are
+therefore handled in stretches, chosen by content: a passage belongs to its
+``DIGIT``-byte string with the smallest hash, so equal passages belong to equal
+strings wherever they stand.
+
+1. Stretches with equal strings meet. Where a whole stretch equals an earlier one,
+   all its passages are repeats; where no other stretch has the string, none is.
+2. Only stretches that share the string but differ elsewhere, at the edges of
+   repeats, are compared passage by passage, by 64-bit hashes.
 """
 
 from __future__ import annotations
