@@ -10,6 +10,8 @@ known, until none is new. Everything is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,32 @@ MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.8
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def in_blocks(items: Column) -> Column:
+    """``items`` cut into lists of about the square root of their number."""
+    width = F.greatest(F.ceil(F.sqrt(F.size(items))).cast("int"), F.lit(1))
+    starts = F.filter(F.sequence(F.lit(0), F.size(items), width), lambda i: i < F.size(items))
+    return F.transform(starts, lambda i: F.slice(items, i + 1, width))
+
+
+def collected(items: Column, empty: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """What ``step`` adds to ``done`` over all ``items``, as one list; ``at`` goes from step to step.
+
+    Adding to a list copies it. So every block of items has a list of its own, and a
+    text with very many matches takes little more than its share of time.
+    """
+
+    def block(lists: Column, some: Column) -> Column:
+        start = F.struct(F.element_at(lists, -1)["at"].alias("at"), empty["done"].alias("done"))
+        return F.concat(lists, F.array(F.aggregate(some, start, step)))
+
+    return with_value(items, lambda every: F.flatten(F.aggregate(in_blocks(every), F.array(empty), block)["done"]))
+
+
 def placed_matches(text: Column, form: str, context: bool = False) -> Column:
     """[(start, end, found, before)] of every match; with ``context``, ``before`` has the last two words since the match ahead."""
     found = F.regexp_extract_all(text, F.lit(form), F.lit(0))
@@ -48,7 +76,7 @@ def placed_matches(text: Column, form: str, context: bool = False) -> Column:
         item = F.struct(start.cast("int").alias("start"), end.alias("end"), pair["found"].alias("found"), before.alias("before"))
         return F.struct(end.alias("at"), F.concat(state["done"], F.array(item)).alias("done"))
 
-    return F.when(F.size(found) > 0, F.aggregate(pairs, empty, step, lambda s: s["done"]))
+    return F.when(F.size(found) > 0, collected(pairs, empty, step))
 
 
 def luhn(digits: Column) -> Column:
@@ -89,15 +117,28 @@ def identifiers(text: Column) -> Column:
     )
 
 
+def with_kinds(items: Column, spans: Column) -> Column:
+    """``items`` with the ``kind`` of the first span that each overlaps, or null. Both are in order of their start."""
+    overlaps = lambda s, start, end: (s["start"] < end) & (s["end"] > start)
+
+    def block(some: Column) -> Column:
+        near = F.filter(spans, lambda s: overlaps(s, F.element_at(some, 1)["start"], F.element_at(some, -1)["end"]))
+        known = lambda few: F.transform(
+            some, lambda i: i.withField("kind", F.get(F.filter(few, lambda s: overlaps(s, i["start"], i["end"])), F.lit(0))["kind"])
+        )
+        return with_value(near, known)
+
+    return F.flatten(F.transform(in_blocks(items), block))
+
+
 def revealed(found: DataFrame) -> DataFrame:
     """(_row, more): spans that confident patterns add to (_row, _spans, _identifiers)."""
-    each = found.select("_row", "_spans", F.explode("_identifiers").alias("i"))
-    overlap = F.filter("_spans", lambda s: (s["start"] < F.col("i.end")) & (s["end"] > F.col("i.start")))
+    each = found.select("_row", F.explode(with_kinds(F.col("_identifiers"), F.col("_spans"))).alias("i"))
     context = F.lower(F.regexp_replace(F.col("i.before"), r"[0-9]+|\s+", " "))
     seen = saved(
         each.select(
             "_row", F.col("i.start").alias("start"), F.col("i.end").alias("end"), F.xxhash64("i.found").alias("value"),
-            context.alias("pattern"), F.get(overlap, F.lit(0))["kind"].alias("kind"),
+            context.alias("pattern"), F.col("i.kind").alias("kind"),
         ).where("pattern != ''"),
         "identifiers",
     )
@@ -147,18 +188,28 @@ def personal_data(documents: DataFrame, text_col: str = "text", keep: list[str]
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in angle brackets; of overlapping spans the first counts."""
     names = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
+    end = F.char_length(text)
 
+    # Each piece is what stands between two spans, and the kind of the second.
     def step(state: Column, s: Column) -> Column:
-        piece = F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.get(names, s["kind"]))
+        piece = F.array(F.struct(state["at"].alias("start"), s["start"].alias("end"), F.get(names, s["kind"]).alias("name")))
         inside = s["start"] < state["at"]
         return F.struct(
-            F.when(inside, F.greatest(state["at"], s["end"])).otherwise(s["end"]).alias("at"),
-            F.when(inside, state["done"]).otherwise(F.concat(state["done"], F.array(piece))).alias("done"),
+            F.greatest(state["at"], s["end"]).alias("at"), F.when(inside, state["done"]).otherwise(F.concat(state["done"], piece)).alias("done")
         )
 
-    start = F.expr("struct(0 AS at, CAST(array() AS array<string>) AS done)")
-    end = lambda s: F.concat(F.array_join(s["done"], ""), F.substring(text, s["at"] + 1, F.char_length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, end))
+    def joined(some: Column) -> Column:
+        first = F.element_at(some, 1)["start"]
+        # Finding a character takes time with its distance from the start, so a block's pieces are cut from its own part.
+        part = F.substring(text, first + 1, F.element_at(some, -1)["end"] - first)
+        cut = lambda whole: F.transform(some, lambda p: F.concat(F.substring(whole, p["start"] - first + 1, p["end"] - p["start"]), p["name"]))
+        return F.array_join(with_value(part, cut), "")
+
+    empty = F.expr("struct(0 AS at, CAST(array() AS array<struct<start:int,end:int,name:string>>) AS done)")
+    rest = F.array(F.struct(F.array_max(F.transform(spans, lambda s: s["end"])).alias("start"), end.alias("end"), F.lit("").alias("name")))
+    pieces = F.concat(collected(spans, empty, step), rest)
+    whole = with_value(pieces, lambda every: F.array_join(F.transform(in_blocks(every), joined), ""))
+    return F.when(F.size(spans) == 0, text).otherwise(whole)
 
 
 def without_personal_data(documents: DataFrame, text_col: str = "text") -> DataFrame:

@@ -4,7 +4,8 @@ Records are ordered by a hash of their text, so equal texts are neighbours. Keys
 sampled in proportion to size give quantile boundaries, and the records between
 two of them are one range. The sizes of all ranges are then measured; in a range
 that is too large, every large text gets a range of its own. Ranges are dealt to
-shards, largest first, each to the emptiest. Equal texts share a shard unless they
+shards, largest first, each to the emptiest. Where a range has few bytes but many
+rows, as with empty texts, its rows are numbered in lanes side by side. Equal texts share a shard unless they
 are more than one shard can hold; only such a text is spread by its ids.
 """
 
@@ -52,23 +53,28 @@ def range_of(bounds: list[int]) -> Column:
     if not bounds:
         return F.lit(0)
     step = max(1, int(len(bounds) ** 0.5))
-    parts = [bounds[i : i + step] for i in range(0, len(bounds), step)]
-    longs = lambda values: F.array(*[F.lit(v).cast("long") for v in values])
+    # A list in one string is one constant of the plan, not one for each bound.
+    longs = lambda values: F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
     upto = lambda values: F.size(F.filter(values, lambda v: v <= F.col("key")))
-    coarse = upto(longs([p[0] for p in parts]))
-    fine = F.get(F.array(*map(longs, parts)), coarse - 1)
+    coarse = upto(longs(bounds[::step]))
+    fine = F.slice(longs(bounds), (coarse - 1) * step + 1, F.lit(step))
     return F.when(coarse == 0, 0).otherwise((coarse - 1) * step + upto(fine))
 
 
-def deal(ranges: list[tuple[int, int, int, int]], shards: int) -> list[tuple[int, int, int, int]]:
-    """(range, part, shard, first slot) for (range, part, bytes, rows)."""
+def deal(lanes: list[tuple[int, int, int, int, int]], shards: int) -> list[tuple[int, int, int, int, int]]:
+    """(range, part, lane, shard, first slot) for (range, part, lane, bytes, rows). All lanes of a part share its shard."""
+    parts: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+    for name, part, lane, size, rows in sorted(lanes):
+        parts.setdefault((name, part), []).append((lane, size, rows))
+    bytes_of = {key: sum(size for _, size, _ in found) for key, found in parts.items()}
     loads = [(0, s) for s in range(shards)]
     slots, out = [0] * shards, []
-    for name, part, size, rows in sorted(ranges, key=lambda r: (-r[2], r[0], r[1])):
+    for key in sorted(parts, key=lambda k: (-bytes_of[k], k)):
         load, shard = heapq.heappop(loads)
-        out.append((name, part, shard, slots[shard]))
-        slots[shard] += rows
-        heapq.heappush(loads, (load + size, shard))
+        for lane, _, rows in parts[key]:
+            out.append((*key, lane, shard, slots[shard]))
+            slots[shard] += rows
+        heapq.heappush(loads, (load + bytes_of[key], shard))
     return out
 
 
@@ -99,12 +105,17 @@ def sharded(documents: DataFrame, shards: int, id_col: str = "doc_id", text_col:
     for key, n in parts.items():
         count = F.when(F.col("key") == key, n).otherwise(count)
     placed = ranged.withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), count).cast("int"))
-    sizes = placed.groupBy("range", "part").agg(F.sum("size"), F.count(F.lit(1))).collect()
+    # Many short texts may share a range of few bytes. Their rows are numbered in lanes.
+    rows = placed.groupBy("range", "part").agg(F.count(F.lit(1)).alias("rows")).collect()
+    usual = max(1, sum(r["rows"] for r in rows) // (shards * RANGES_PER_SHARD))
     spark = documents.sparkSession
-    # One row a range and part: their number depends on the number of shards alone.
-    plan = spark.createDataFrame(deal([tuple(r) for r in sizes], shards), "range int, part int, shard int, first long")
-    order = Window.partitionBy("range", "part").orderBy("key", "id", "size")
-    return placed.withColumn("nth", F.row_number().over(order) - 1).join(F.broadcast(plan), ["range", "part"]).select(
+    # One row a range, part and lane: their number depends on the number of shards alone.
+    widths = spark.createDataFrame([(r["range"], r["part"], -(-r["rows"] // (2 * usual))) for r in rows], "range int, part int, lanes long")
+    laned = placed.join(F.broadcast(widths), ["range", "part"]).withColumn("lane", F.pmod(F.xxhash64("id", F.lit("lane")), "lanes"))
+    sizes = laned.groupBy("range", "part", "lane").agg(F.sum("size"), F.count(F.lit(1))).collect()
+    plan = spark.createDataFrame(deal([tuple(r) for r in sizes], shards), "range int, part int, lane long, shard int, first long")
+    order = Window.partitionBy("range", "part", "lane").orderBy("key", "id", "size")
+    return laned.withColumn("nth", F.row_number().over(order) - 1).join(F.broadcast(plan), ["range", "part", "lane"]).select(
         "id", "size", "text_crc32", "shard", (F.col("first") + F.col("nth")).alias("slot")
     )
 
