@@ -7,11 +7,16 @@ valid lines are one observation (the smallest ``obs_id`` names it); a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import weather as W
 from millrace.functions.time import utc_date, utc_month_start, utc_year
+from millrace.operators.lineage import cut
 from millrace.session import fresh_dir
 from millrace.sources import read_table
 from millrace.sources.tables import SCHEMAS
@@ -91,6 +96,64 @@ def moving_average(raw: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def cycles(time: Column) -> list[Column]:
+    """What temperature depends on at a station: the season, the time of day, and how the season changes the day."""
+    date = utc_date(time)
+    season = F.datediff(date, F.trunc(date, "year")) / 365.25 * (2 * math.pi)
+    day = F.pmod(F.unix_seconds(time), F.lit(86400)) / 86400 * (2 * math.pi)
+    yearly = [f(season * n) for n in (1, 2) for f in (F.cos, F.sin)]
+    daily = [f(day * n) for n in (1, 2) for f in (F.cos, F.sin)]
+    return [F.lit(1.0), *yearly, *daily, *[y * d for y in yearly[:2] for d in daily[:2]]]
+
+
+def temperature_model(readings: DataFrame, prior: float = 5.0) -> DataFrame:
+    """(station, weights): least-squares weights of ``cycles`` for each station, in °C; station null holds those of all readings.
+
+    Only sums of products are shuffled, one row a station and task, so a station with
+    very many readings costs no more than others. A station leans on the weights of all
+    readings as if these were ``prior`` readings more, which decide where it has few.
+    """
+    size = len(cycles(F.lit(None).cast("timestamp")))
+    rows = readings.select("station", *[c.alias(f"x{i}") for i, c in enumerate(cycles(F.col("obs_time")))], (F.col("t10") / 10).alias(f"x{size}"))
+    pairs = [(i, j) for i in range(size) for j in range(i, size + 1)]
+    sums = rows.groupBy("station").agg(F.array(*[F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i, j in pairs]).alias("sums"))
+    sums = cut(sums)
+    every = sums.agg(F.array(*[F.sum(F.get("sums", F.lit(n))) for n in range(len(pairs))])).first()[0]
+
+    def solved(flat: list[float], start: np.ndarray) -> np.ndarray:
+        table = np.zeros((size, size + 1))
+        for (i, j), value in zip(pairs, flat):
+            table[i, j] = value
+            if j < size:
+                table[j, i] = value
+        square, target = table[:, :size], table[:, size]
+        return start + np.linalg.solve(square + prior * np.eye(size), target - square @ start)
+
+    nothing = np.zeros(size)
+    usual = nothing if every[0] is None else solved(every, nothing)
+
+    def solve(batches):
+        for batch in batches:
+            yield pd.DataFrame({"station": batch["station"], "weights": [solved(flat, usual).tolist() for flat in batch["sums"]]})
+
+    kind = "station string, weights array<double>"
+    return sums.mapInPandas(solve, kind).unionByName(readings.sparkSession.createDataFrame([(None, usual.tolist())], kind))
+
+
+def estimated_temperatures(raw: DataFrame, model: DataFrame) -> DataFrame:
+    """(obs_id, station, obs_time, estimate) of every distinct valid record without a usable temperature.
+
+    Stations that the model doesn't know get the estimate of all readings.
+    """
+    gaps = distinct_valid_lines(raw).where(~W.usable_reading(F.col("line"))).select(
+        "obs_id", F.substring("line", 1, 6).alias("station"), W.obs_time(F.col("line")).alias("obs_time")
+    )
+    usual = F.array(*[F.lit(float(w)) for w in model.where("station IS NULL").first()["weights"]])
+    known = gaps.join(model.where("station IS NOT NULL"), "station", "left").withColumn("weights", F.coalesce("weights", usual))
+    parts = [F.get("weights", F.lit(i)) * c for i, c in enumerate(cycles(F.col("obs_time")))]
+    return known.select("obs_id", "station", "obs_time", sum(parts[1:], parts[0]).alias("estimate"))
+
+
 def ingest_weather(spark: SparkSession, source: str, output: str) -> dict[str, int]:
     """Parse record files at ``source`` into ``output/observations`` (partitioned by year).
 
@@ -125,3 +188,11 @@ def station_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return moving_average(read_table(spark, data_dir, "weather_obs"))
+
+
+def fill_missing_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate wherever a record has no temperature or an erroneous one, by a model that is saved first."""
+    raw = read_table(spark, data_dir, "weather_obs")
+    saved = fresh_dir(spark, "temperature-model")
+    temperature_model(usable_readings(raw)).write.parquet(saved)
+    return estimated_temperatures(raw, spark.read.parquet(saved))

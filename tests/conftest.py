@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "access_log", "text_lines", "crawl_pages", "movies", "ratings", "weather_obs",
-    "follows", "baskets", "samples", "ip_blocks",
+    "follows", "baskets", "samples", "ip_blocks", "article_lines",
     "events", "lineitem", "orders", "customer", "nation", "region",
 ]
 
