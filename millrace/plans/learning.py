@@ -59,20 +59,17 @@ def dimension_summary(samples: DataFrame) -> DataFrame:
 
 
 def _moments(v: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    """(n, mean vector, sample covariance matrix) from one aggregation."""
-    f = F.col("features")
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.get(f, i)).alias(f"s{i}") for i in range(DIMS)]
-    aggs += [F.sum(F.get(f, i) * F.get(f, j)).alias(f"p{i}_{j}") for i in range(DIMS) for j in range(i, DIMS)]
-    row = v.agg(*aggs).first()
-    n = row["n"]
-    s = np.array([row[f"s{i}"] or 0.0 for i in range(DIMS)])
-    mean = s / n if n else s
+    """(n, mean vector, sample covariance matrix) from one aggregation.
+
+    Spark sums products of distances from the mean, so values far from zero keep their digits.
+    """
+    x = [F.get(F.col("features"), i) for i in range(DIMS)]
+    pairs = [(i, j) for i in range(DIMS) for j in range(i, DIMS)]
+    n, *found = v.agg(F.count(F.lit(1)), *[F.avg(c) for c in x], *[F.covar_samp(x[i], x[j]) for i, j in pairs]).first()
+    mean = np.array([m or 0.0 for m in found[:DIMS]])
     cov = np.zeros((DIMS, DIMS))
-    for i in range(DIMS):
-        for j in range(i, DIMS):
-            c = ((row[f"p{i}_{j}"] or 0.0) - n * mean[i] * mean[j]) / (n - 1) if n > 1 else float("nan")
-            cov[i, j] = cov[j, i] = c
+    for (i, j), c in zip(pairs, found[DIMS:]):
+        cov[i, j] = cov[j, i] = float("nan") if c is None else c
     return n, mean, cov
 
 

@@ -138,3 +138,12 @@ def test_knn_with_few_labelled_points(spark):
     q = spark.createDataFrame([(3, [0.5] * 12)], "sample_id long, features array<double>")
     rows = learning.knn_vote(lab, q, k=5).collect()
     assert [(r.sample_id, r.votes, r.prediction) for r in rows] == [(3, 2, 0)]
+
+
+def test_components_of_values_far_from_zero(spark):
+    rng = np.random.default_rng(2)
+    near = rng.normal(size=(300, learning.DIMS)) * np.arange(1, learning.DIMS + 1)
+    table = lambda x: spark.createDataFrame([(i, row.tolist(), 0) for i, row in enumerate(x)], "sample_id long, features array<double>, label int")
+    _, want = learning.principal_components(table(near))
+    _, found = learning.principal_components(table(near + 1e8))
+    assert np.allclose(found, want, atol=1e-5)
