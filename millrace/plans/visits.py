@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.lineage import cut
+from millrace.operators.lookup import join_reference
 from millrace.operators.sessions import assign_sessions
 from millrace.plans.weblogs import hits
 from millrace.sources import read_table
@@ -32,8 +33,8 @@ def page_sequences(h: DataFrame, min_support: float = 0.01, gap_minutes: int = 3
         return visited.select(F.array("path").alias("pages"), F.lit(0).alias("length"), F.lit(0).cast("long").alias("visits"), F.lit(0.0).alias("support"))
     per_page = visited.select(*visit, "path").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("visits"))
     # At most as many pages as an average visit has, divided by the support.
-    usual = per_page.where(F.col("visits") / total >= min_support).select("path")
-    ordered = visited.join(usual, "path").groupBy(*visit).agg(
+    usual = cut(per_page.where(F.col("visits") / total >= min_support).select("path"))
+    ordered = join_reference(visited, usual, "path").groupBy(*visit).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("event_time", "server", "line", "path"))), lambda hit: F.array(hit.path)).alias("pages")
     )
     sequences = cut(ordered.select("pages"))
