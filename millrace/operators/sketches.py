@@ -12,10 +12,12 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.operators.lineage import cut
+
 _SUMMARY_SCHEMA = T.StructType([
     T.StructField("item", T.StringType()),
     T.StructField("count", T.LongType()),
@@ -51,15 +53,11 @@ def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> D
     """
     capacity = math.ceil(1.0 / error)
     slack = 1.0 / (capacity + 1)
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(capacity, column), _SUMMARY_SCHEMA
+    summaries = cut(
+        df.select(F.col(column).cast("string").alias(column)).mapInPandas(_misra_gries(capacity, column), _SUMMARY_SCHEMA)
     )
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("low"), F.sum("rows").alias("rows"))
-    everything = Window.partitionBy()
-    with_total = merged.withColumn("n", F.sum("rows").over(everything))
-    return with_total.where(
-        F.col("item").isNotNull() & (F.col("low") >= F.lit(support - slack) * F.col("n"))
-    ).select(
-        F.col("item"),
-        F.round(F.col("low") + F.col("n") * F.lit(slack / 2)).cast("long").alias("est_count"),
+    n = summaries.agg(F.sum("rows")).first()[0] or 0
+    merged = summaries.where("item IS NOT NULL").groupBy("item").agg(F.sum("count").alias("low"))
+    return merged.where(F.col("low") >= (support - slack) * n).select(
+        "item", F.round(F.col("low") + n * slack / 2).cast("long").alias("est_count")
     )

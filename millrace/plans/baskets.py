@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.time import utc_date
+from millrace.operators.lineage import cut
 from millrace.sources import read_table
 
 
@@ -28,7 +29,7 @@ def _fp_model(sets: DataFrame, min_support: float, min_confidence: float):
 
 
 def frequent_sets(baskets: DataFrame, min_support: float = 0.01) -> DataFrame:
-    sets = itemsets(baskets).persist()
+    sets = cut(itemsets(baskets))
     n = sets.count()
     freq = _fp_model(sets, min_support, 0.0).freqItemsets
     return freq.select(
@@ -40,7 +41,7 @@ def frequent_sets(baskets: DataFrame, min_support: float = 0.01) -> DataFrame:
 
 
 def rules(baskets: DataFrame, min_support: float = 0.01, min_confidence: float = 0.3) -> DataFrame:
-    sets = itemsets(baskets).persist()
+    sets = cut(itemsets(baskets))
     r = _fp_model(sets, min_support, min_confidence).associationRules
     return r.select(
         F.array_sort("antecedent").alias("antecedent"),

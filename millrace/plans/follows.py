@@ -9,7 +9,6 @@ account's full neighbour list is paired with itself.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,7 +82,7 @@ def triangles(adjacency: DataFrame) -> DataFrame:
     out-degree in the orientation is at most sqrt(2m), which bounds the
     wedge count by O(m^1.5) even when one vertex has a huge degree.
     """
-    o = _oriented(adjacency).persist(StorageLevel.MEMORY_AND_DISK)
+    o = cut(_oriented(adjacency))
     wedges = o.alias("p").join(o.alias("q"), F.col("p.a") == F.col("q.a")).where(F.col("p.b") != F.col("q.b"))
     wedges = wedges.select(F.col("p.a").alias("x"), F.col("p.b").alias("y"), F.col("q.b").alias("z"))
     closed = wedges.join(o.alias("r"), (F.col("y") == F.col("r.a")) & (F.col("z") == F.col("r.b")))

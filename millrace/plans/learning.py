@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.vectors import FEATURE_DIMENSIONS, invalid_reason, valid_features
+from millrace.operators.lineage import cut
 from millrace.session import fresh_dir
 from millrace.sources import read_table
 
@@ -141,7 +142,7 @@ def kmeans_assign(samples: DataFrame, k: int = 6, seeds=(1, 2, 3), centers_path:
     """
     from pyspark.ml.clustering import KMeans
 
-    data = _vectors(valid(samples)).select("sample_id", "vec").persist()
+    data = cut(_vectors(valid(samples)).select("sample_id", "vec"))
     best = None
     for seed in seeds:
         model = KMeans(k=k, seed=seed, maxIter=1000, tol=1e-12, featuresCol="vec", predictionCol="cluster").fit(data)
@@ -187,7 +188,7 @@ def logistic_scores(samples: DataFrame, model_path: str | None = None, folds: in
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.functions import vector_to_array
 
-    data = _vectors(valid(samples)).persist()
+    data = cut(_vectors(valid(samples)))
     train = data.where(F.col("label").isin(0, 1)).withColumn("label_d", F.col("label").cast("double"))
     lr = LogisticRegression(featuresCol="vec", labelCol="label_d", maxIter=500, regParam=0.0)
     model = lr.fit(train)

@@ -159,29 +159,41 @@ def start_sessions(spark: SparkSession, source: str, work: str, max_files_per_tr
 
 # ---------------------------------------------------------------- redelivery removal
 
+def _with_digest(stream: DataFrame) -> DataFrame:
+    """State that is kept for ever holds 32 bytes for a line, however long it is."""
+    return stream.withColumn("digest", F.unhex(F.sha2("line", 256)))
+
+
 def start_dedup(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None):
     """Two queries over the same source.
 
     ``first``: first deliveries, passed on as they arrive (state keyed by
-    server and line, kept without time bound since a redelivery may come
+    server and the line's digest, kept without time bound since a redelivery may come
     days later; a RocksDB state store keeps it on disk).
-    ``counts``: delivery counts per line in update mode.
+    ``counts``: delivery counts per server and digest in update mode.
     """
-    raw = stream_table(spark, source, "access_log", max_files_per_trigger).where(F.col("line").isNotNull())
-    first = raw.dropDuplicates(["server", "line"]).select("offset_id", "server", "line", "received_at")
+    raw = _with_digest(stream_table(spark, source, "access_log", max_files_per_trigger).where(F.col("line").isNotNull()))
+    first = raw.dropDuplicates(["server", "digest"]).select("offset_id", "server", "line", "received_at", "digest")
     run_to_completion(
         first.writeStream.outputMode("append").format("parquet").option("path", f"{work}/first"),
         f"{work}/checkpoint-first",
     )
-    counts = raw.groupBy("server", "line").agg(
+    counts = raw.groupBy("server", "digest").agg(
         F.min("offset_id").alias("offset_id"), F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("deliveries")
     )
     return run_to_completion(
-        counts.writeStream.outputMode("update").foreachBatch(upsert_log(f"{work}/counts")),
+        counts.writeStream.outputMode("update").foreachBatch(upsert_log(f"{work}/counts", ["server", "digest"])),
         f"{work}/checkpoint-counts",
     )
 
 
+def read_deliveries(spark: SparkSession, work: str) -> DataFrame:
+    """Every distinct line of a server once, with its first delivery and the number of deliveries."""
+    lines = spark.read.parquet(f"{work}/first").select("server", "digest", "line")
+    counts = read_latest(spark, f"{work}/counts", ["server", "digest"])
+    return counts.join(lines, ["server", "digest"]).select("offset_id", "server", "line", "received_at", "deliveries")
+
+
 # ---------------------------------------------------------------- enrichment
 
 def start_geo_enrich(spark: SparkSession, source: str, blocks: DataFrame, work: str, max_files_per_trigger: int | None = None):
@@ -190,8 +202,8 @@ def start_geo_enrich(spark: SparkSession, source: str, blocks: DataFrame, work:
     The block table is static; the stream-static join looks each hit up
     without holding stream state for it. No watermark: late hits are kept.
     """
-    hits = _well_formed(stream_table(spark, source, "access_log", max_files_per_trigger)).dropDuplicates(
-        ["server", "line"]
+    hits = _with_digest(_well_formed(stream_table(spark, source, "access_log", max_files_per_trigger))).dropDuplicates(
+        ["server", "digest"]
     )
     enriched = country_of_clients(hits.select("server", "line", "client", "event_time"), blocks)
     writer = enriched.writeStream.outputMode("append").format("parquet").option("path", f"{work}/enriched")
@@ -237,9 +249,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     work = fresh_dir(spark, "stream-dedup")
     start_dedup(spark, _source(data_dir), work)
-    return read_latest(spark, f"{work}/counts", ["server", "line"]).select(
-        "offset_id", "server", "line", "received_at", "deliveries"
-    )
+    return read_deliveries(spark, work)
 
 
 def stream_geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

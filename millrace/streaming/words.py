@@ -23,7 +23,7 @@ def running_counts(lines: DataFrame) -> DataFrame:
 def start_word_count(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None):
     """Update mode: each batch logs the words whose totals changed."""
     counts = running_counts(stream_table(spark, source, "text_lines", max_files_per_trigger))
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_log(f"{work}/counts"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_log(f"{work}/counts", ["word"]))
     return run_to_completion(writer, f"{work}/checkpoint")
 
 

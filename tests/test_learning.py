@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 
+from millrace.operators.neighbours import nearest
 from millrace.plans import learning
 from tests.conftest import data_root, duck
 
@@ -147,3 +148,16 @@ def test_components_of_values_far_from_zero(spark):
     _, want = learning.principal_components(table(near))
     _, found = learning.principal_components(table(near + 1e8))
     assert np.allclose(found, want, atol=1e-5)
+
+
+def test_neighbours_among_many_equal_points(spark):
+    # Made-up points: two thirds are equal, and one query stands far from all others.
+    rng = np.random.default_rng(5)
+    points = [(i, [1.0, 2.0, 3.0] if i % 3 else rng.normal(size=3).round(1).tolist()) for i in range(900)]
+    queries = [(0, [1.0, 2.0, 3.0]), (1, [1.0, 2.0, 3.0]), (2, [50.0, 0.0, 0.0]), *((i, rng.normal(size=3).tolist()) for i in range(3, 40))]
+    found = nearest(spark.createDataFrame(points, "id long, vec array<double>"), spark.createDataFrame(queries, "qid long, qvec array<double>"), 4)
+    got = {(r.qid, r["rank"]): r.id for r in found.collect()}
+    for qid, q in queries:
+        near = sorted((sum((a - b) ** 2 for a, b in zip(vec, q)), i) for i, vec in points)[:4]
+        assert [got.pop((qid, rank)) for rank in range(1, 5)] == [i for _, i in near]
+    assert not got

@@ -14,7 +14,7 @@ import pytest
 
 from millrace.plans import corpus, weblogs
 from millrace.sources import read_table
-from millrace.streaming import logs, words
+from millrace.streaming import logs, sinks, words
 from tests.conftest import data_root, duck, normalized_rows
 
 PARTS = 6
@@ -64,9 +64,7 @@ def test_replayed_batch_does_not_duplicate(spark, sf001):
 
 def test_dedup_counts_deliveries(spark):
     work = _land_in_two_steps(lambda src, w: logs.start_dedup(spark, src, w, max_files_per_trigger=2), "access_log", "offset_id")
-    got = logs.read_latest(spark, f"{work}/counts", ["server", "line"]).select(
-        "offset_id", "server", "line", "received_at", "deliveries"
-    )
+    got = logs.read_deliveries(spark, work)
     want = duck(os.path.join(data_root(), "sf0.01")).execute(
         "SELECT min(offset_id), server, line, min(received_at), count(*) FROM access_log "
         "WHERE line IS NOT NULL GROUP BY server, line"
@@ -76,6 +74,22 @@ def test_dedup_counts_deliveries(spark):
     assert first.count() == len(want)
 
 
+def test_update_log_reads_few_batches(spark):
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    sink = sinks.upsert_log(f"{work}/log", ["word"])
+    want = {}
+    for batch in range(23):
+        rows = [(f"w{batch % 7}", batch), (f"only{batch}", 1)]
+        want |= dict(rows)
+        for _ in range(2 if batch in (9, 19, 20) else 1):  # a replay changes nothing
+            sink(spark.createDataFrame(rows, "word string, n long").coalesce(1), batch)
+    assert sinks.batches_to_read(22) == [22, 21, 20, 19, 9]
+    assert len(sinks.batches_to_read(123_456)) < 30
+    assert sinks.batches_to_read(999) == [999]
+    rows = sinks.read_latest(spark, f"{work}/log", ["word"]).collect()
+    assert {r.word: r.n for r in rows} == want and len(rows) == len(want)
+
+
 def test_word_count_survives_restart(spark, sf001):
     work = _land_in_two_steps(lambda src, w: words.start_word_count(spark, src, w, max_files_per_trigger=1), "text_lines", "line_id")
     got = words.current_counts(spark, work)
