@@ -8,7 +8,7 @@ from millrace.functions.weather import RECORD_PATTERN
 from millrace.functions.weblog import matches_combined_format
 from millrace.operators.graph import connected_components, label_propagation, pagerank
 from millrace.operators.neighbours import nearest
-from millrace.plans import weblogs
+from millrace.plans import baskets, follows, learning, weblogs
 
 
 def edges_of(spark, pairs):
@@ -62,4 +62,6 @@ def test_iterative_jobs_leave_no_cached_table(spark, sf0001):
     nodes, edges = edges_of(spark, [(1, 2), (2, 3), (3, 1), (4, 1)])
     for result in (pagerank(nodes, edges), connected_components(nodes, edges), label_propagation(nodes, edges), weblogs.sessionize_clients(spark, sf0001)):
         assert result.count() > 0
+    for job in (baskets.frequent_itemsets, baskets.association_rules, follows.triangle_count, learning.kmeans_clusters, learning.knn_classify):
+        job(spark, sf0001)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
