@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from millrace.operators.neighbours import nearest
+from millrace.operators.neighbours import _nearest_in_block, nearest
 from millrace.plans import learning
 from tests.conftest import data_root, duck
 
@@ -161,3 +161,14 @@ def test_neighbours_among_many_equal_points(spark):
         near = sorted((sum((a - b) ** 2 for a, b in zip(vec, q)), i) for i, vec in points)[:4]
         assert [got.pop((qid, rank)) for rank in range(1, 5)] == [i for _, i in near]
     assert not got
+
+
+def test_only_the_nearest_leave_a_comparison():
+    rng = np.random.default_rng(5)
+    points, asked = rng.integers(0, 4, (3000, 3)).astype(float) + 1e6, rng.integers(0, 4, (40, 3)) + 1e6
+    query, point, d2 = _nearest_in_block(asked, np.full(40, np.inf), points, 5)
+    assert len(query) == 40 * 5
+    for i in range(40):
+        away = ((points - asked[i]) ** 2).sum(axis=1)
+        want = np.lexsort((np.arange(3000), away))[:5]
+        assert point[query == i].tolist() == want.tolist() and d2[query == i].tolist() == away[want].tolist()
