@@ -75,8 +75,14 @@ def read_ingested(spark: SparkSession, work: str) -> DataFrame:
 
 # ---------------------------------------------------------------- windowed counts and alerts
 
+def _with_digest(stream: DataFrame) -> DataFrame:
+    """State holds 32 bytes for a line, however long it is."""
+    return stream.withColumn("digest", F.unhex(F.sha2("line", 256)))
+
+
 def _hits_once(stream: DataFrame) -> DataFrame:
-    return _well_formed(stream).withWatermark("event_time", ALLOWED_DELAY).dropDuplicatesWithinWatermark(["server", "line"])
+    hits = _with_digest(_well_formed(stream)).drop("line")
+    return hits.withWatermark("event_time", ALLOWED_DELAY).dropDuplicatesWithinWatermark(["server", "digest"])
 
 
 def status_windows(stream: DataFrame) -> DataFrame:
@@ -145,7 +151,8 @@ def session_windows(stream: DataFrame, gap: str = "30 minutes") -> DataFrame:
         F.sum(F.coalesce("bytes", F.lit(0).cast("long"))).cast("long").alias("bytes"),
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
-        F.approx_count_distinct("path", rsd=0.01).alias("paths"),
+        # Every hit starts as a session of its own, so the sketch has to be small while it has few paths.
+        F.hll_sketch_estimate(F.hll_sketch_agg("path", F.lit(14))).alias("paths"),
     )
     return s.select("client", "session_start", "session_end", "hits", "bytes", "paths")
 
@@ -159,11 +166,6 @@ def start_sessions(spark: SparkSession, source: str, work: str, max_files_per_tr
 
 # ---------------------------------------------------------------- redelivery removal
 
-def _with_digest(stream: DataFrame) -> DataFrame:
-    """State that is kept for ever holds 32 bytes for a line, however long it is."""
-    return stream.withColumn("digest", F.unhex(F.sha2("line", 256)))
-
-
 def start_dedup(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None):
     """Two queries over the same source.
 

@@ -7,13 +7,14 @@ the batch jobs over the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
 from millrace.plans import corpus, weblogs
-from millrace.sources import read_table
+from millrace.sources import SCHEMAS, read_table
 from millrace.streaming import logs, sinks, words
 from tests.conftest import data_root, duck, normalized_rows
 
@@ -185,3 +186,15 @@ def test_closed_stream_sessions_match_batch_sessions(spark, sf001):
             matched += 1
     # Lines later than the allowed delay are dropped by the stream, so a few sessions may differ.
     assert matched >= 0.95 * len(streamed)
+
+
+def test_short_sessions_keep_little_state(spark, tmp_path):
+    # Log lines made up for the test: 400 clients with one hit each.
+    at = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
+    line = '10.0.{}.{} - - [02/Mar/2026:10:00:00 +0000] "GET /p{} HTTP/1.1" 200 5 "-" "test"'
+    rows = [(i, "web1", at, line.format(i // 200, i % 200, i)) for i in range(400)]
+    spark.createDataFrame(rows, SCHEMAS["access_log"]).coalesce(1).write.parquet(f"{tmp_path}/log")
+    query = logs.start_sessions(spark, f"{tmp_path}/log", f"{tmp_path}/work")
+    sessions = next(op for op in query.recentProgress[0]["stateOperators"] if "session" in op["operatorName"].lower())
+    assert sessions["numRowsTotal"] == 400
+    assert sessions["memoryUsedBytes"] < 400 * 4000
