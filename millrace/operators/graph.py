@@ -69,12 +69,17 @@ def _pull_smaller(pairs: DataFrame) -> DataFrame:
     return others.unionByName(least.select("src", F.col("least").alias("dst"))).distinct()
 
 
+def _dealt(df: DataFrame) -> DataFrame:
+    """``df`` for a join that shuffles both sides: sent through Spark's driver round after round, even small tables add up."""
+    return df.hint("merge")
+
+
 def reached(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """(id): the nodes of ``sources`` and all that can be reached from them along directed edges (src, dst)."""
     frontier = found = cut(sources.select("id").distinct())
     while not frontier.isEmpty():
-        ahead = frontier.join(edges, F.col("id") == F.col("src")).select(F.col("dst").alias("id")).distinct()
-        frontier = cut(ahead.join(found, "id", "left_anti"))
+        ahead = frontier.join(_dealt(edges), F.col("id") == F.col("src")).select(F.col("dst").alias("id")).distinct()
+        frontier = cut(ahead.join(_dealt(found), "id", "left_anti"))
         found = cut(found.unionByName(frontier))
     return found
 
@@ -91,26 +96,27 @@ def _strong_parts(edges: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     while True:
         ends = cut(rest.select(F.col("src").alias("id")).intersect(rest.select(F.col("dst").alias("id"))))
         rest = cut(
-            rest.join(ends.select(F.col("id").alias("src")), "src", "left_semi").join(ends.select(F.col("id").alias("dst")), "dst", "left_semi")
+            rest.join(_dealt(ends.select(F.col("id").alias("src"))), "src", "left_semi")
+            .join(_dealt(ends.select(F.col("id").alias("dst"))), "dst", "left_semi")
         )
         if rest.isEmpty():
             return
         changed = colours = ends.withColumn("colour", F.col("id"))
         while not changed.isEmpty():
-            offers = changed.join(rest, F.col("id") == F.col("src")).groupBy(F.col("dst").alias("id")).agg(F.min("colour").alias("offer"))
-            changed = cut(colours.join(offers, "id").where("offer < colour").select("id", F.col("offer").alias("colour")))
+            offers = changed.join(_dealt(rest), F.col("id") == F.col("src")).groupBy(F.col("dst").alias("id")).agg(F.min("colour").alias("offer"))
+            changed = cut(colours.join(_dealt(offers), "id").where("offer < colour").select("id", F.col("offer").alias("colour")))
             colours = cut(colours.unionByName(changed).groupBy("id").agg(F.min("colour").alias("colour")))
         within = cut(
-            rest.join(colours.select(F.col("id").alias("src"), "colour"), "src")
-            .join(colours.select(F.col("id").alias("dst"), F.col("colour").alias("other")), "dst")
+            rest.join(_dealt(colours.select(F.col("id").alias("src"), "colour")), "src")
+            .join(_dealt(colours.select(F.col("id").alias("dst"), F.col("colour").alias("other"))), "dst")
             .where("colour = other")
             .select("src", "dst")
         )
         back = within.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
         members = reached(back, colours.where("id = colour"))
         # What leads into a component within its colour belongs to it, so only edges out of it are left to drop.
-        rest = cut(within.join(members.select(F.col("id").alias("src")), "src", "left_anti"))
-        yield cut(members.join(colours, "id").select("id", F.col("colour").alias("component"))), rest
+        rest = cut(within.join(_dealt(members.select(F.col("id").alias("src"))), "src", "left_anti"))
+        yield cut(members.join(_dealt(colours), "id").select("id", F.col("colour").alias("component"))), rest
 
 
 def strongly_connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators import graph
+from millrace.operators import graph, lineage
 from millrace.plans import crawl, follows
 
 
@@ -90,3 +90,22 @@ def test_jobs_on_a_data_folder(spark, sf0001):
 def test_link_reports_read_no_titles(spark, sf0001):
     for report in (crawl.broken_links, crawl.crawl_frontier, crawl.host_crawl_summary, crawl.orphan_pages, crawl.link_edges):
         assert "title" not in report(spark, sf0001)._jdf.queryExecution().executedPlan().toString(), report.__name__
+
+
+def _plans_of_rounds(monkeypatch) -> list[str]:
+    plans = []
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return lineage.cut(df)
+
+    monkeypatch.setattr(graph, "cut", watched)
+    return plans
+
+
+def test_circles_send_no_table_through_the_driver(spark, monkeypatch):
+    plans = _plans_of_rounds(monkeypatch)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")
+    found = graph.strongly_connected_components(spark.range(1, 5), edges).collect()
+    assert {tuple(r) for r in found} == {(1, 1), (2, 1), (3, 1), (4, 4)}
+    assert plans and not any("Broadcast" in plan for plan in plans)
