@@ -191,7 +191,7 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    broadcast_nodes: int = 2_000_000,
+    broadcast_nodes: int = 20_000,
 ) -> DataFrame:
     """(id, rank) solving r = (1-d)/N + d * (in-flow + D/N), D the dangling mass.
 
@@ -210,17 +210,15 @@ def pagerank(
     )
     dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    # With a node table of checked, bounded size, ship it to the edges instead
-    # of shuffling the (larger) edge table every round.
-    small = n <= broadcast_nodes
+    # Only a small node table is shipped to the edges, as it passes through Spark's driver twice a round.
+    sent = F.broadcast if n <= broadcast_nodes else _dealt
     while True:
-        ranks = F.broadcast(state) if small else state
         inflow = (
-            weighted.join(ranks, F.col("id") == F.col("src"))
+            weighted.join(sent(state), F.col("id") == F.col("src"))
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
-        new = state.join(F.broadcast(inflow) if small else inflow, "id", "left").select(
+        new = state.join(sent(inflow), "id", "left").select(
             "id",
             "dangling",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),

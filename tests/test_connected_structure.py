@@ -109,3 +109,13 @@ def test_circles_send_no_table_through_the_driver(spark, monkeypatch):
     found = graph.strongly_connected_components(spark.range(1, 5), edges).collect()
     assert {tuple(r) for r in found} == {(1, 1), (2, 1), (3, 1), (4, 4)}
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_ranks_of_many_nodes_stay_off_the_driver(spark, monkeypatch):
+    plans = _plans_of_rounds(monkeypatch)
+    n = 25_000
+    ring = spark.range(n).selectExpr("id AS src", f"(id + 1) % {n} AS dst")
+    low, high = graph.pagerank(spark.range(n), ring).selectExpr("min(rank)", "max(rank)").first()
+    assert abs(low - 1 / n) < 1e-12 and abs(high - 1 / n) < 1e-12
+    rounds = [plan for plan in plans if "inflow" in plan]
+    assert rounds and not any("Broadcast" in plan for plan in rounds)
