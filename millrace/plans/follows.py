@@ -124,15 +124,38 @@ def friend_pairs_with_common(edges: DataFrame) -> DataFrame:
     )
 
 
-def recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
-    """Accounts followed by the accounts u follows, ranked by how many of them do."""
-    e = edges.select("src", "dst")
-    two_hop = e.alias("f").join(e.alias("g"), F.col("f.dst") == F.col("g.src")).select(
-        F.col("f.src").alias("user_id"), F.col("g.dst").alias("candidate_id")
-    ).where(F.col("user_id") != F.col("candidate_id"))
-    counts = two_hop.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("paths"))
-    already = e.select(F.col("src").alias("user_id"), F.col("dst").alias("candidate_id"))
-    fresh = counts.join(already, ["user_id", "candidate_id"], "left_anti")
+#: Paths of two steps that one task lists or counts, about.
+PATHS_AT_ONCE = 2_000_000
+
+
+def recommendations(edges: DataFrame, k: int = 5, paths_at_once: int = PATHS_AT_ONCE) -> DataFrame:
+    """Accounts followed by the accounts u follows, ranked by how many of them do.
+
+    There are far more paths of two steps than edges, so the paths are counted first and
+    tasks are made to fit them. Followers of an account with very many paths are dealt over several tasks.
+    """
+    e = cut(edges.select("src", "dst"))
+    ways = e.groupBy(F.col("dst").alias("via")).agg(F.count(F.lit(1)).alias("_in")).join(
+        e.groupBy(F.col("src").alias("via")).agg(F.count(F.lit(1)).alias("_out")), "via"
+    ).select("via", (F.col("_in") * F.col("_out")).alias("paths"))
+    ways = cut(ways.withColumn("parts", F.ceil(F.col("paths") / paths_at_once).cast("int")))
+    paths = ways.agg(F.sum("paths")).first()[0] or 0
+    tasks = max(int(e.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-paths // paths_at_once))
+
+    first = e.select(F.col("src").alias("user_id"), F.col("dst").alias("via")).join(ways, "via").select(
+        "user_id", "via", F.pmod(F.xxhash64("user_id"), F.col("parts")).cast("int").alias("part")
+    )
+    second = e.select(F.col("src").alias("via"), F.col("dst").alias("candidate_id")).join(ways, "via").select(
+        "via", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "candidate_id"
+    )
+    two_hop = first.repartition(tasks, "via", "part").join(second.repartition(tasks, "via", "part").hint("merge"), ["via", "part"])
+    found = two_hop.where(F.col("user_id") != F.col("candidate_id")).select("user_id", "candidate_id", F.lit(1).alias("path"))
+    # Accounts that are followed already come along without a path, so one shuffle by user serves all that follows.
+    already = e.select(F.col("src").alias("user_id"), F.col("dst").alias("candidate_id"), F.lit(None).cast("int").alias("path"))
+    counts = found.unionByName(already).repartition(tasks, "user_id").groupBy("user_id", "candidate_id").agg(
+        F.count("path").alias("paths"), F.count(F.lit(1)).alias("_rows")
+    )
+    fresh = counts.where(F.col("paths") == F.col("_rows"))
     ranked = top_k_per_group(fresh, ["user_id"], [F.col("paths").desc(), F.col("candidate_id").asc()], k)
     return ranked.select("user_id", "rank", "candidate_id", "paths")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -121,3 +122,15 @@ def test_pagerank_matches_dense_solution(spark, sf001):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for u, v in got.items():
         assert abs(v - r[idx[u]]) <= 1e-7 * r[idx[u]]
+
+
+def test_paths_through_a_hub_are_dealt_over_tasks(spark):
+    # Made up for the test: everybody follows account 0, which follows a few.
+    edges = {(i, 0) for i in range(1, 60)} | {(0, i) for i in range(1, 9)} | {(i, i + 1) for i in range(1, 59)}
+    want = set()
+    for user in range(60):
+        paths = Counter(c for u, via in edges if u == user for v, c in edges if v == via and c != user and (user, c) not in edges)
+        best = sorted(paths.items(), key=lambda p: (-p[1], p[0]))[:5]
+        want |= {(user, rank, c, n) for rank, (c, n) in enumerate(best, 1)}
+    table = spark.createDataFrame(sorted(edges), "src long, dst long")
+    assert {tuple(r) for r in follows.recommendations(table, paths_at_once=50).collect()} == want
