@@ -15,10 +15,12 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,9 +42,11 @@ TRAILER = np.dtype([("index", "<u8"), ("blocks", "<u8"), ("documents", "<u8")])
 POWERS = np.uint64(1) << np.arange(32, dtype=np.uint64)
 FILE_TOKENS = 1 << 25
 READ_TOKENS = 1 << 20
+ENCODED_BYTES = 1 << 23
 
-SEPARATOR = "\x01"
-REMEMBERED_WORDS = 300_000
+SPACE, OTHER = 0, 1
+MARKS = punctuation.replace("'", "")
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
 
 
@@ -137,50 +141,77 @@ class TokenReader:
         return np.concatenate(parts)[start - first * BLOCK : stop - first * BLOCK]
 
 
-class WordEncoder(dict):
-    """Ids of each piece of text between spaces, as little-endian 32-bit integers; remembers frequent ones.
+class WordEncoder:
+    """Encodes texts by pieces that have the same ids anywhere, and remembers those of frequent pieces.
 
-    For tokenizers that drop white space, so that what stands between two spaces is
-    encoded the same anywhere. New pieces are encoded together, told apart by a
-    separator that is a token of its own.
+    For tokenizers that drop white space, so that pieces end at spaces. Where the
+    tokenizer also keeps ASCII letters, digits and marks apart, pieces end between these
+    too, so that a word is the same piece before a comma. An apostrophe may belong to the
+    letters after it, and a character beyond ASCII may be of any kind or join the one before
+    it, so nothing is cut next to them.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
         self.tokenizer = tokenizer
         tokenizer.encode_special_tokens = True
-        self.separator = self.ids(SEPARATOR)
-        if len(self.separator) != 1 or len(self.ids(f"a {SEPARATOR} a")) != 3:
-            raise ValueError("the tokenizer does not keep the separator apart")
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-
-    def learn(self, pieces: list[str]) -> None:
-        ids = self.ids(f" {SEPARATOR} ".join(pieces))
-        ends = np.append(np.flatnonzero(ids == self.separator[0]), len(ids)).tolist()
-        data, start = ids.tobytes(), 0
-        for piece, end in zip(pieces, ends):
-            self[piece] = data[4 * start : 4 * end]
-            start = end + 1
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts."""
-        rows = [text.replace("\n", " ").split(" ") for text in texts]
-        new = [piece for piece in set(chain.from_iterable(rows)) if piece not in self]
-        usual = [piece for piece in new if SEPARATOR not in piece]
-        for i in range(0, len(usual), 10_000):
-            self.learn(usual[i : i + 10_000])
-        for piece in new:
-            if SEPARATOR in piece:
-                self[piece] = self.ids(piece).tobytes()
-        codes = [b"".join(map(self.__getitem__, row)) for row in rows]
-        for piece in new:
-            if len(piece) > LONGEST_REMEMBERED:
-                del self[piece]
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        return codes
+        alone, twice = self.ids(["a", " a  a\n"]).to_pylist()
+        if twice != alone * 2:
+            raise ValueError("the tokenizer does not drop white space")
+        self.known = pa.array([], pa.large_string())
+        self.known_ids = self.ids([])
+        self.kinds = np.full(256, OTHER, dtype=np.uint8)
+        self.kinds[list(b" \n")] = SPACE
+        if self.keeps_kinds_apart():
+            for kind, characters in enumerate((ascii_letters, digits, MARKS), start=OTHER + 1):
+                self.kinds[list(characters.encode())] = kind
+
+    def keeps_kinds_apart(self) -> bool:
+        """Whether the tokenizer splits between ASCII letters, digits and marks as it does at spaces."""
+        splitter = self.tokenizer.pre_tokenizer
+        if splitter is None or not all(token.special for token in self.tokenizer.get_added_tokens_decoder().values()):
+            return False
+
+        def parts(text: str) -> list[str]:
+            return [part for part, _ in splitter.pre_tokenize_str(text)]
+
+        samples = [["a", mark, "1", mark, "a", "1", "a"] for mark in MARKS]
+        return all(len(parts("".join(s))) == len(s) and parts("".join(s)) == parts(" ".join(s)) for s in samples)
+
+    def ids(self, pieces: list[str]) -> pa.LargeListArray:
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return pa.array([piece.ids for piece in found], pa.large_list(pa.uint32()))
+
+    def pieces(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, list[int]]:
+        """The pieces of all texts in turn, and where each text begins and ends among them."""
+        data = np.frombuffer(b"\n".join([b"", *texts]), dtype=np.uint8)
+        kinds = self.kinds[data]
+        before, after = kinds[:-1], kinds[1:]
+        inside = after != SPACE
+        begins = inside & (before != after) & ((before == SPACE) | (before != OTHER) & (after != OTHER))
+        letters = data[1:][inside]
+        offsets = np.append(np.flatnonzero(begins[inside]), len(letters))
+        found = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(letters))
+        bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        return found.dictionary_encode(), np.searchsorted(np.flatnonzero(begins), bounds).tolist()
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of whole UTF-8 texts."""
+        pieces, bounds = self.pieces(texts)
+        distinct = pieces.dictionary
+        places = pc.index_in(distinct, value_set=self.known)
+        missing = places.is_null()
+        new = distinct.filter(missing)
+        learned = [self.ids(new[i : i + 10_000].to_pylist()) for i in range(0, len(new), 10_000)]
+        known, known_ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.known_ids, *learned])
+        places = pc.coalesce(places, pa.array(np.cumsum(missing) + len(self.known) - 1))
+        found = known_ids.take(places.take(pieces.indices))
+        ends = np.append(0, np.cumsum(pc.list_value_length(found)))[bounds]
+        if len(known) > REMEMBERED_WORDS:
+            # Frequent pieces are among the latest.
+            known, known_ids = distinct, known_ids.take(places)
+        short = pc.less_equal(pc.binary_length(known), LONGEST_REMEMBERED)
+        self.known, self.known_ids = known.filter(short), known_ids.filter(short)
+        return np.split(found.flatten().to_numpy(), ends[1:-1])
 
 
 LOADED: dict[str, WordEncoder] = {}
@@ -210,7 +241,7 @@ def write_token_files(
     spark = documents.sparkSession
     name = os.path.basename(tokenizer)
     spark.sparkContext.addFile(tokenizer)
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = np.array([end_id], dtype="<u4")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, number, writer = encoder_of(name), TaskContext.get().partitionId(), 0, None
@@ -222,14 +253,16 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([{"part": part, "number": number, "file": file, "tokens": writer.tokens}])
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 200):
-                rows = batch.slice(i, 200)
-                codes = encoder.encode([text or "" for text in rows.column(1).to_pylist()])
-                for doc_id, code in zip(rows.column(0).to_pylist(), codes):
+            texts = batch.column(1).cast(pa.large_binary())
+            sizes = np.cumsum(pc.binary_length(texts).fill_null(0))
+            # Many texts at once, as each distinct piece of them is looked up only once.
+            for first, last in pairwise([0, *(np.flatnonzero(np.diff(sizes // ENCODED_BYTES)) + 1), batch.num_rows]):
+                found = encoder.encode([text or b"" for text in texts[first:last].to_pylist()])
+                for doc_id, ids in zip(batch.column(0)[first:last].to_pylist(), found):
                     if writer is None:
                         file = f"{uuid.uuid4().hex}.ids"
                         writer = TokenWriter(store.open_output_stream(f"{root}/{file}"))
-                    writer.add(doc_id, np.frombuffer(code + end, dtype="<u4"))
+                    writer.add(doc_id, np.concatenate((ids, end)))
                     if writer.tokens >= FILE_TOKENS:
                         yield listed()
                         number, writer = number + 1, None

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import io
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from millrace.llm.token_files import WORD_TOKENIZER, TokenReader, TokenWriter, packed, read_token_files, token_file_digests, write_token_files
+from millrace.llm.token_files import WORD_TOKENIZER, TokenReader, TokenWriter, WordEncoder, packed, read_token_files, token_file_digests, write_token_files
 from millrace.session import fresh_dir
 
 TEXTS = [
@@ -57,6 +58,39 @@ def test_job_describes_what_it_reads_back(spark, sf0001):
     assert rows[0]["start"] == 0 and all(b["start"] == a["start"] + a["n_tokens"] for a, b in zip(rows, rows[1:]))
 
 
+def test_a_word_is_encoded_once_whatever_marks_follow(tokenizer):
+    encoder, asked = WordEncoder(tokenizer), []
+    ids = encoder.ids
+    encoder.ids = lambda pieces: asked.extend(pieces) or ids(pieces)
+    encoder.encode([b"river, river. (river)\nriver7", b"river; it's"])
+    encoder.encode([b"river: river!"])
+    assert asked.count("river") == 1 and "it's" in asked
+    assert not [piece for piece in asked if "river" in piece and piece != "river"]
+
+
+def test_frequent_pieces_stay_remembered_when_memory_is_full(tokenizer, monkeypatch):
+    monkeypatch.setattr("millrace.llm.token_files.REMEMBERED_WORDS", 3)
+    encoder = WordEncoder(tokenizer)
+    for text in (b"one two three", b"one four", b"one " + b"x" * 100):
+        assert encoder.encode([text])[0].tolist() == whole(text.decode(), tokenizer)[:-1]
+    assert encoder.known.to_pylist() == ["one", "four"]
+
+
+def test_pieces_give_the_ids_of_whole_texts(tokenizer):
+    # Made-up strings of characters that join, split or change beside each other.
+    characters = list("aAsStTlJ''\"(),.;<=_|09 \n\t\r\x00\x01\x1c") + list("éßΣςİ\u0301\u0338\u030c\u00a0\u2028»’中½٣😀\u200d")
+    rng = random.Random(1)
+    texts = ["".join(rng.choices(characters, k=rng.randrange(40))) for _ in range(3_000)]
+    found = WordEncoder(tokenizer).encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in found] == [whole(text, tokenizer)[:-1] for text in texts]
+
+
+def test_marks_stay_with_words_if_the_tokenizer_joins_them():
+    joined = Tokenizer(models.WordLevel({"a": 0, "a,": 1, ",": 2, "?": 3}, unk_token="?"))
+    joined.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    assert [ids.tolist() for ids in WordEncoder(joined).encode([b"a, a", b"", b", a,b"])] == [[1, 0], [], [2, 3]]
+
+
 def test_any_run_of_tokens_can_be_read():
     rng = np.random.default_rng(1)
     documents = [rng.zipf(1.3, n).clip(max=2**32 - 1).astype("<u4") for n in (0, 5, 4_096, 9_000, 1)] + [np.full(5_000, 7, dtype="<u4")]
