frequent_page_sequences: find visits from half-hour slots, not hit by hit

Symptom: the query moved about nine times its input through shuffles; whole log lines travelled up to four times, though they only settle the order of hits of one moment.
Evidence: on 1,004,919 log rows (0.04 GB), lines went to the dedup (66 MB), to a window per client and hour (103 MB), to the join with the session starts (79 MB) and to their visits (47 MB).
Fix: time is cut into slots no longer than the allowed pause, so a client's hits in one slot are always one visit. Sessions come from the first and last hit of each slot, without a window over hits. Pages with too few hits are dropped before visits are looked up, and hits are ordered within their slot before visits are put together. sessionize_clients uses the same operator; the chunk length is no longer a parameter, as the pause sets it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1143 -> 1056 s, shuffle 3.59 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 340 -> 268 MB; at 6 GB of input CPU 4464 -> 4102 s, shuffle 21.88 -> 13.44 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 51 -> 49 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1064 -> 1007 s, shuffle 3.59 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 340 -> 268 MB.

@@ -3,23 +3,22 @@
 A session of a key is a maximal run of its events in time order where no two
 consecutive events are more than ``gap`` apart. The textbook plan is one
 window per key, which puts every event of a hot key (a crawler, a bot) into a
-single task. Here each key's timeline is cut into fixed time chunks:
+single task. Here time is cut into slots no longer than the gap. Events of a
+key that share a slot are never more than the gap apart, so they always belong
+to one session, and sessions can be found from slots instead of events:
 
-1. Within every (key, chunk) a window finds the previous event and the latest
-   session start seen so far inside the chunk.
-2. A small table of per-chunk summaries (first and last event time, last
-   inner start) is scanned per key in chunk order to carry the session that
-   is open at each chunk boundary forward.
-3. That carried start fills in events that precede the first inner start of
-   their chunk.
+1. The events are reduced to the first and last event time of every (key, slot).
+2. A window per key over these few rows finds the slots that start a session,
+   and carries the start forward to the slots that continue it.
+3. Events look up the session of their slot.
 
-The only per-key window runs over chunk summaries, whose number is bounded
-by the time span divided by the chunk length, not by the number of events.
+The only per-key window runs over slots, whose number is bounded by the time
+span divided by the gap, not by the number of events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.lineage import cut
@@ -27,46 +26,42 @@ from millrace.operators.lineage import cut
 _MICROS = 1_000_000
 
 
+def _slot(ts: str, gap_seconds: int) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(gap_seconds * _MICROS + 1))
+
+
+def session_starts(
+    events: DataFrame, key: str, ts: str, gap_seconds: int, out_col: str = "session_start"
+) -> DataFrame:
+    """(key, slot, ``out_col``) of every slot in which a key has events."""
+    slots = events.groupBy(key, _slot(ts, gap_seconds).alias("slot")).agg(
+        F.min(F.unix_micros(F.col(ts))).alias("_first"), F.max(F.unix_micros(F.col(ts))).alias("_last")
+    )
+    by_key = Window.partitionBy(key).orderBy("slot")
+    pause = F.col("_first") - F.lag("_last").over(by_key)
+    opened = slots.withColumn(
+        "_opened", F.when(pause.isNull() | (pause > gap_seconds * _MICROS), F.col("_first"))
+    )
+    start = F.last("_opened", ignorenulls=True).over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return opened.select(key, "slot", F.timestamp_micros(start).alias(out_col))
+
+
 def assign_sessions(
     events: DataFrame,
     key: str,
     ts: str,
     gap_seconds: int,
-    chunk_seconds: int = 3600,
     out_col: str = "session_start",
+    starts: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``out_col``: the timestamp of the first event of the event's session."""
-    gap = gap_seconds * _MICROS
-    chunk = chunk_seconds * _MICROS
-    e = events.withColumn("_t", F.unix_micros(F.col(ts))).withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk)))
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy("_t")
-    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    e = e.withColumn("_prev", F.lag("_t").over(in_chunk))
-    e = e.withColumn(
-        "_inner_start",
-        F.max(F.when(F.col("_prev").isNotNull() & (F.col("_t") - F.col("_prev") > gap), F.col("_t"))).over(running),
-    )
-    # Both the chunk summaries and the final join read these rows; store them
-    # so the input (and its dedup shuffle) is computed once.
-    e = cut(e)
-    chunks = e.groupBy(key, "_chunk").agg(
-        F.min("_t").alias("_first"),
-        F.max("_t").alias("_last"),
-        F.max("_inner_start").alias("_last_inner"),
-    )
-    by_key = Window.partitionBy(key).orderBy("_chunk")
-    chunks = chunks.withColumn("_prev_last", F.lag("_last").over(by_key))
-    first_starts = F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap)
-    chunks = chunks.withColumn("_first_starts", first_starts).withColumn(
-        "_marker", F.coalesce(F.col("_last_inner"), F.when(F.col("_first_starts"), F.col("_first")))
-    )
-    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn(
-        "_carried",
-        F.when(F.col("_first_starts"), F.col("_first")).otherwise(F.last("_marker", ignorenulls=True).over(before)),
-    ).select(key, "_chunk", "_carried")
-    joined = e.join(chunks, [key, "_chunk"], "left")
-    start = F.coalesce(F.col("_inner_start"), F.col("_carried"))
-    return joined.withColumn(out_col, F.timestamp_micros(start)).drop(
-        "_t", "_chunk", "_prev", "_inner_start", "_carried"
-    )
+    """Add ``out_col``, the timestamp of the first event of the event's session, and its ``slot``.
+
+    ``starts`` are the ``session_starts`` of all events, for when they are known already or
+    when ``events`` are only some of them.
+    """
+    if starts is None:
+        # Both the slots and the final join read the events; store them
+        # so the input (and its dedup shuffle) is computed once.
+        events = cut(events)
+        starts = session_starts(events, key, ts, gap_seconds, out_col)
+    return events.withColumn("slot", _slot(ts, gap_seconds)).join(starts, [key, "slot"], "left")

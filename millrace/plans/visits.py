@@ -5,7 +5,7 @@ follows a sequence if it requests those pages in that order, with or without oth
 between. MLlib's PrefixSpan grows frequent sequences page by page, each over what is
 left of the visits behind it. Pages that are too rare by themselves are dropped
 before visits are put together, so that a crawler's endless visits shrink to a few
-pages.
+pages, and most hits need not travel to their visits at all.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.lineage import cut
 from millrace.operators.lookup import join_reference
-from millrace.operators.sessions import assign_sessions
+from millrace.operators.sessions import assign_sessions, session_starts
 from millrace.plans.weblogs import hits
 from millrace.sources import read_table
 
@@ -25,17 +25,30 @@ ANY_LENGTH = 2**31 - 1
 
 def page_sequences(h: DataFrame, min_support: float = 0.01, gap_minutes: int = 30) -> DataFrame:
     """(pages, length, visits, support) of every sequence that at least ``min_support`` of all visits follow."""
-    rows = h.select("client", "event_time", "server", "line", "path")
-    visited = cut(assign_sessions(rows, "client", "event_time", gap_seconds=gap_minutes * 60))
+    rows = cut(h.select("client", "event_time", "server", "line", "path"))
+    gap = gap_minutes * 60
+    starts = cut(session_starts(rows, "client", "event_time", gap))
     visit = ["client", "session_start"]
-    total = visited.select(*visit).distinct().count()
+    total = starts.select(*visit).distinct().count()
     if total == 0:
-        return visited.select(F.array("path").alias("pages"), F.lit(0).alias("length"), F.lit(0).cast("long").alias("visits"), F.lit(0.0).alias("support"))
-    per_page = visited.select(*visit, "path").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("visits"))
+        return rows.select(F.array("path").alias("pages"), F.lit(0).alias("length"), F.lit(0).cast("long").alias("visits"), F.lit(0.0).alias("support"))
+
+    def visited(pages: DataFrame) -> DataFrame:
+        """The hits of ``pages``, each with its visit among all hits."""
+        return assign_sessions(join_reference(rows, pages, "path"), "client", "event_time", gap, starts=starts)
+
+    # A page has at least as many hits as visits, and hits are counted without bringing visits together.
+    enough = F.col("n") / total >= min_support
+    often = cut(rows.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where(enough).select("path"))
+    per_page = visited(often).select(*visit, "path").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("n"))
     # At most as many pages as an average visit has, divided by the support.
-    usual = cut(per_page.where(F.col("visits") / total >= min_support).select("path"))
-    ordered = join_reference(visited, usual, "path").groupBy(*visit).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("event_time", "server", "line", "path"))), lambda hit: F.array(hit.path)).alias("pages")
+    usual = cut(per_page.where(enough).select("path"))
+    # Hits are put in order slot by slot, so that lines, which only settle ties, stay where they are.
+    runs = visited(usual).groupBy(*visit, "slot").agg(
+        F.array_sort(F.collect_list(F.struct("event_time", "server", "line", "path"))).path.alias("pages")
+    )
+    ordered = runs.groupBy(*visit).agg(
+        F.transform(F.flatten(F.array_sort(F.collect_list(F.struct("slot", "pages"))).pages), lambda page: F.array(page)).alias("pages")
     )
     sequences = cut(ordered.select("pages"))
     # Visits without a usual page count for the support, but follow nothing.

@@ -147,7 +147,7 @@ def approx_unique_clients_per_day(h: DataFrame, relative_error: float = 0.01) ->
     )
 
 
-def client_sessions(h: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 60) -> DataFrame:
+def client_sessions(h: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits per client: runs of hits with no pause longer than the gap.
 
     Distinct paths per session are counted in two levels (session, path) then
@@ -158,7 +158,6 @@ def client_sessions(h: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 60
         "client",
         "event_time",
         gap_seconds=gap_minutes * 60,
-        chunk_seconds=chunk_minutes * 60,
     )
     per_path = with_sessions.groupBy("client", "session_start", "path").agg(
         F.max("event_time").alias("last"),
