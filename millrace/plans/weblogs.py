@@ -39,8 +39,10 @@ from millrace.sources import read_table, stored_table
 
 # ---------------------------------------------------------------- building blocks
 
-def _with_fields(df: DataFrame) -> DataFrame:
-    parsed = df.withColumn("_f", parse_combined_fields(F.col("line"))).where(F.col("_f.event_time").isNotNull())
+def _with_fields(df: DataFrame, keep: Column | None = None) -> DataFrame:
+    """Add the parsed fields and drop lines without a real date, except rows where ``keep`` holds."""
+    dated = F.col("_f.event_time").isNotNull()
+    parsed = df.withColumn("_f", parse_combined_fields(F.col("line"))).where(dated if keep is None else dated | keep)
     return parsed.select(*df.columns, *[F.col(f"_f.{n}").alias(n) for n in HIT_FIELDS])
 
 

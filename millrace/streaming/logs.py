@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.time import utc_date
-from millrace.functions.weblog import matches_combined_format
+from millrace.functions.weblog import matches_combined_format, parse_combined_fields
 from millrace.plans.weblogs import HIT_COLUMNS, _with_fields, country_of_clients, hits, quarantine
 from millrace.session import fresh_dir
 from millrace.sources import SCHEMAS, read_table, stored_table, stream_table, table_path
@@ -34,30 +34,42 @@ def ingest_batch(spark: SparkSession, table: str, rejected: str):
 
     Null and malformed lines go to the table ``rejected`` with a reason.
 
-    The batch is reduced to distinct (server, line) with the earliest
-    delivery, then anti-joined with rows already written by earlier batches
-    for the same event dates (partition pruning keeps that lookup to the
-    dates in the batch). Rows land in (event_date, batch) partitions that a
-    replay of the same batch overwrites.
+    The batch is read and checked once. Its good lines are reduced to distinct
+    (server, line) with the earliest delivery, while every rejected delivery
+    stays a row of its own. Good lines are then anti-joined with rows already
+    written by earlier batches for the same event dates (partition pruning
+    keeps that lookup to the dates in the batch). Rows land in (event_date,
+    batch) partitions that a replay of the same batch overwrites.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(quarantine(batch), batch_id, rejected)
-        found = (
-            batch.where(matches_combined_format(F.col("line")))
-            .groupBy("server", "line")
+        line, is_rejected = F.col("line"), F.col("reject_id").isNotNull()
+        # The time comes first: where Spark always evaluates it, it splits a line once, not for each part of the time.
+        bad = parse_combined_fields(line).event_time.isNull() | ~matches_combined_format(line)
+        lines = (
+            batch.withColumn("reject_id", F.when(bad, F.monotonically_increasing_id()))
+            .groupBy("server", "line", "reject_id")
             .agg(F.min("received_at").alias("received_at"), F.min("offset_id").alias("offset_id"))
         )
-        found = _with_fields(found).select(
-            *HIT_COLUMNS, F.sha2("line", 256).alias("line_digest"), utc_date("event_time").alias("event_date")
-        ).persist()
+        hit = [*HIT_COLUMNS, "line_digest", "event_date"]
+        checked = (
+            _with_fields(lines, keep=is_rejected)
+            .withColumns({"line_digest": F.sha2("line", 256), "event_date": utc_date("event_time")})
+            # Only rejected lines are still needed as they came.
+            .select(*hit, "reject_id", F.when(is_rejected, line).alias("line"))
+            .persist()
+        )
+        write_batch(quarantine(checked.where(is_rejected)), batch_id, rejected)
+        found = checked.where(~is_rejected).select(*hit)
         dates = [r[0] for r in found.select("event_date").distinct().collect()]
         if dates:
             schema = T.StructType([*found.schema.fields, T.StructField("batch", T.LongType())])
-            earlier = stored_table(spark, table, schema).where(F.col("event_date").isin(dates) & (F.col("batch") < batch_id))
+            # Nothing comes before the first batch, so its lines need no shuffle to look for it.
+            before = F.lit(batch_id > 0) & F.col("event_date").isin(dates) & (F.col("batch") < batch_id)
+            earlier = stored_table(spark, table, schema).where(before)
             new = found.join(earlier.select("server", "line_digest"), ["server", "line_digest"], "left_anti")
             write_batch(new.select(*found.columns), batch_id, table, ["event_date"])
-        found.unpersist()
+        checked.unpersist()
 
     return merge
 

@@ -63,6 +63,29 @@ def test_replayed_batch_does_not_duplicate(spark, sf001):
     assert rejected.count() == weblogs.quarantine(raw).count() > 0
 
 
+def test_ingest_reads_a_batch_once_and_keeps_every_rejected_delivery(spark, tmp_path):
+    # Log lines made up for the test, some of them malformed on purpose.
+    good = '10.0.0.1 - - [02/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 5 "-" "-"'
+    lines = [good, good, None, None, "", good + " more", good.replace("02/Mar", "31/Feb"), good.replace("02/Mar", "31/Feb")]
+    at = dt.datetime(2026, 3, 2, 10)
+    rows = [(i, "web1", None if i == 2 else at, line) for i, line in enumerate(lines)]
+    rows += rows[3:]  # the same deliveries, offsets included, a second time
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), SCHEMAS["access_log"])
+    logs.ingest_batch(spark, f"{tmp_path}/hits", f"{tmp_path}/quarantine")(raw, 0)
+    assert read.value == len(rows)
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine").drop("batch")
+    want = weblogs.quarantine(spark.createDataFrame(rows, SCHEMAS["access_log"]))
+    assert normalized_rows(rejected.collect()) == normalized_rows(want.collect())
+    assert rejected.count() == 11
+    assert [(r.offset_id, r.status) for r in logs.read_ingested(spark, str(tmp_path)).collect()] == [(0, 200)]
+
+
 def test_dedup_counts_deliveries(spark):
     work = _land_in_two_steps(lambda src, w: logs.start_dedup(spark, src, w, max_files_per_trigger=2), "access_log", "offset_id")
     got = logs.read_deliveries(spark, work)
