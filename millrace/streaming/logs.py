@@ -9,6 +9,8 @@ offset); watermarks allow 10 minutes of disorder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +25,9 @@ from millrace.streaming.sinks import open_groups, read_latest, run_to_completion
 ALLOWED_DELAY = "10 minutes"
 
 
-def _well_formed(stream: DataFrame) -> DataFrame:
-    return _with_fields(stream.where(matches_combined_format(F.col("line"))))
+def _well_formed(stream: DataFrame, once: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
+    """Lines in the combined format with their fields, which are parsed after ``once`` has removed repeated lines."""
+    return _with_fields(once(stream.where(matches_combined_format(F.col("line")))))
 
 
 # ---------------------------------------------------------------- ingest with redelivery removal
@@ -215,10 +218,11 @@ def start_geo_enrich(spark: SparkSession, source: str, blocks: DataFrame, work:
 
     The block table is static; the stream-static join looks each hit up
     without holding stream state for it. No watermark: late hits are kept.
+    Lines are parsed once repeated ones are gone, so that only the line and
+    its digest are shuffled.
     """
-    hits = _with_digest(_well_formed(stream_table(spark, source, "access_log", max_files_per_trigger))).dropDuplicates(
-        ["server", "digest"]
-    )
+    raw = stream_table(spark, source, "access_log", max_files_per_trigger).select("server", "line")
+    hits = _well_formed(raw, once=lambda lines: _with_digest(lines).dropDuplicates(["server", "digest"]))
     enriched = country_of_clients(hits.select("server", "line", "client", "event_time"), blocks)
     writer = enriched.writeStream.outputMode("append").format("parquet").option("path", f"{work}/enriched")
     return run_to_completion(writer, f"{work}/checkpoint")

@@ -131,6 +131,24 @@ def test_geo_enrich_matches_batch(spark, sf001):
     assert normalized_rows(got.collect()) == normalized_rows(want.select("country_code", "hits", "clients").collect())
 
 
+def test_geo_enrich_shuffles_lines_without_their_fields(spark, tmp_path):
+    # Log lines made up for the test, some of them malformed on purpose.
+    good = '10.0.0.1 - - [02/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 5 "-" "-"'
+    outside = good.replace("10.0.0.1", "somewhere")
+    bad = [None, "", good + " more", good.replace("02/Mar", "31/Feb")]
+    rows = [(i, server, None, line) for i, line in enumerate([good, good, outside, *bad, *bad]) for server in ("a", "b")]
+    spark.createDataFrame(rows, SCHEMAS["access_log"]).write.parquet(f"{tmp_path}/log")
+    blocks = spark.createDataFrame([("10.0.0.0/8", "NL")], SCHEMAS["ip_blocks"])
+    query = logs.start_geo_enrich(spark, f"{tmp_path}/log", blocks, f"{tmp_path}/work")
+    enriched = spark.read.parquet(f"{tmp_path}/work/enriched")
+    assert enriched.columns == ["server", "line", "client", "event_time", "country_code"]
+    assert sorted((r.server, r.line, r.country_code) for r in enriched.collect()) == [
+        ("a", good, "NL"), ("a", outside, None), ("b", good, "NL"), ("b", outside, None)
+    ]
+    optimized = query._jsq.explainInternal(True).split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "client" not in optimized.split("Deduplicate")[1]
+
+
 def _safe_and_all(spark, data_dir, minutes_key):
     """Per key: (safe hits, all hits), safe meaning within 10 minutes of the max earlier event time."""
     from pyspark.sql import Window
